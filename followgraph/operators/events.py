@@ -152,3 +152,29 @@ WHERE NOT EXISTS (SELECT 1 FROM last l WHERE l.follower = base.follower AND l.fo
 UNION
 SELECT follower, followee FROM last WHERE action = 'follow'
 """
+
+STREAM_FOLLOWER_COUNTS_SQL = f"""
+SELECT followee, count(*) FILTER (WHERE action = 'follow') AS follows,
+       count(*) FILTER (WHERE action = 'unfollow') AS unfollows,
+       count(*) FILTER (WHERE action = 'follow') - count(*) FILTER (WHERE action = 'unfollow') AS net
+FROM {VALID_EVENTS_SQL} v GROUP BY followee
+"""
+
+STREAM_TOP_FOLLOWED_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY net DESC, followee) AS INTEGER) AS rank, followee, net
+FROM ({STREAM_FOLLOWER_COUNTS_SQL}) ORDER BY net DESC, followee LIMIT 10
+"""
+
+HOURLY_FOLLOW_GAINS_SQL = """
+WITH first AS (
+  SELECT event_id, follower, followee, lower(trim(action, ' \t\n\r\x0b\x0c')) AS action, event_time,
+         min(ingest_time) AS ingest_time
+  FROM follow_events WHERE followee IS NOT NULL
+  GROUP BY event_id, follower, followee, action, event_time)
+SELECT time_bucket(INTERVAL 1 HOUR, event_time) AS window_start,
+       count(*) FILTER (WHERE action = 'follow') AS follows,
+       count(*) FILTER (WHERE action = 'unfollow') AS unfollows
+FROM first
+WHERE action IN ('follow', 'unfollow') AND epoch_us(ingest_time) - epoch_us(event_time) <= 3600000000
+GROUP BY 1
+"""

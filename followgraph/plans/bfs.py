@@ -190,3 +190,31 @@ def round_progress(distances: DataFrame) -> DataFrame:
         F.col("distance").cast("int").alias("round"),
         F.coalesce("improved", F.lit(0)).cast("bigint").alias("improved"),
     )
+
+
+# Reference SQL (DuckDB dialect): distances by a recursive search over distinct
+# pairs, bounded by depth 64 (far beyond the graphs' eccentricities), keeping
+# the smallest distance per (source, id).
+BFS_DISTANCES_SQL = """
+WITH RECURSIVE p AS (SELECT DISTINCT follower AS src, followee AS dst FROM follows WHERE followee IS NOT NULL),
+r(source, id, distance) AS (
+  SELECT source_id, source_id, 0 FROM bfs_sources
+  UNION
+  SELECT r.source, p.dst, r.distance + 1 FROM r JOIN p ON r.id = p.src WHERE r.distance < 64
+)
+SELECT source, id, CAST(min(distance) AS BIGINT) AS distance FROM r GROUP BY source, id
+"""
+
+SOURCE_ECCENTRICITY_SQL = f"""
+SELECT source, count(*) AS reached, max(distance) AS eccentricity FROM ({BFS_DISTANCES_SQL}) GROUP BY source
+"""
+
+DISTANCE_HISTOGRAM_SQL = f"""
+SELECT source, distance, count(*) AS users FROM ({BFS_DISTANCES_SQL}) GROUP BY source, distance
+"""
+
+SAMPLE_BFS_SOURCES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY md5('12:' || CAST(src AS VARCHAR)), src) AS INTEGER) AS rank, src AS source
+FROM (SELECT DISTINCT follower AS src FROM follows WHERE followee IS NOT NULL)
+ORDER BY md5('12:' || CAST(src AS VARCHAR)), src LIMIT 8
+"""

@@ -143,3 +143,19 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
+def file_stream(spark: SparkSession, schema: str, path: str, files_per_batch: int = 1) -> DataFrame:
+    """A Parquet file stream over ``path`` (a folder of files, or one file), a few files per batch."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if is_file(spark, path):
+        # the file source takes a plain path as the partition base folder, so a
+        # single file is named through a glob that matches only itself
+        parent, name = path.rstrip("/").rsplit("/", 1)
+        path = f"{parent}/{{{name}}}"
+    return reader.parquet(path)

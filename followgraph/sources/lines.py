@@ -234,3 +234,70 @@ def quarantined_adjacency_lines(lines: DataFrame) -> DataFrame:
         .where(F.col("kind") == QUARANTINED)
         .select("file_name", "line_no", "line", "reason")
     )
+
+
+# Reference SQL (DuckDB dialect) for the line rules; the tests compare with it.
+_EDGE_TEXT = "regexp_replace(regexp_replace(line, '^\\x{FEFF}', ''), '\\r$', '')"
+_EDGE_OK = (
+    f"regexp_full_match({_EDGE_TEXT}, '[0-9]+,[0-9]+') "
+    f"AND TRY_CAST(split_part({_EDGE_TEXT}, ',', 1) AS BIGINT) IS NOT NULL "
+    f"AND TRY_CAST(split_part({_EDGE_TEXT}, ',', 2) AS BIGINT) IS NOT NULL"
+)
+_EDGE_SKIP = f"(regexp_full_match({_EDGE_TEXT}, '[ \\t]*') OR {_EDGE_TEXT} = 'follower,followee')"
+
+INGEST_EDGE_LINES_SQL = f"""
+SELECT file_name, line_no, CAST(split_part({_EDGE_TEXT}, ',', 1) AS BIGINT) AS follower,
+       CAST(split_part({_EDGE_TEXT}, ',', 2) AS BIGINT) AS followee
+FROM follow_lines WHERE NOT {_EDGE_SKIP} AND {_EDGE_OK}
+"""
+
+EDGE_FILE_VALIDATION_REPORT_SQL = f"""
+SELECT file_name, count(*) AS lines,
+       count(*) FILTER (WHERE NOT {_EDGE_SKIP} AND {_EDGE_OK}) AS edges,
+       count(*) FILTER (WHERE {_EDGE_SKIP}) AS skipped,
+       count(*) FILTER (WHERE NOT {_EDGE_SKIP} AND NOT ({_EDGE_OK})) AS quarantined
+FROM follow_lines GROUP BY file_name
+"""
+
+FOLLOWER_COUNT_FROM_FILES_SQL = f"""
+SELECT followee AS id, count(*) AS followers FROM ({INGEST_EDGE_LINES_SQL}) GROUP BY followee
+"""
+
+_TALLY_TEXT = "regexp_replace(line, '^[ \\t\\r]+|[ \\t\\r]+$', '', 'g')"
+_TALLY_OK = (
+    f"regexp_full_match({_TALLY_TEXT}, '[0-9]+[ \\t]+[0-9]+(\\.[0-9]+)?') "
+    f"AND TRY_CAST(regexp_extract({_TALLY_TEXT}, '^([0-9]+)', 1) AS BIGINT) IS NOT NULL"
+)
+
+INGEST_TALLY_LINES_SQL = f"""
+SELECT file_name, line_no, CAST(regexp_extract({_TALLY_TEXT}, '^([0-9]+)', 1) AS BIGINT) AS id,
+       CAST(regexp_extract({_TALLY_TEXT}, '([0-9]+(\\.[0-9]+)?)$', 1) AS DOUBLE) AS value
+FROM tally_lines WHERE {_TALLY_OK}
+"""
+
+MAX_FOLLOWERS_JOB_SQL = f"SELECT max(value) AS max_followers FROM ({INGEST_TALLY_LINES_SQL})"
+
+_ADJ_OK = (
+    "regexp_full_match(line, '[0-9]+\\t[0-9]+(,[0-9]+)*') "
+    "AND TRY_CAST(split_part(line, chr(9), 1) AS BIGINT) IS NOT NULL "
+    "AND list_bool_and(list_transform(string_split(split_part(line, chr(9), 2), ','), "
+    "lambda x: TRY_CAST(x AS BIGINT) IS NOT NULL))"
+)
+
+ADJACENCY_EDGES_SQL = f"""
+SELECT CAST(split_part(line, chr(9), 1) AS BIGINT) AS src,
+       CAST(unnest(string_split(split_part(line, chr(9), 2), ',')) AS BIGINT) AS dst
+FROM adjacency_lines WHERE {_ADJ_OK}
+"""
+
+INGEST_ADJACENCY_LINES_SQL = f"""
+SELECT src AS id, list_sort(list(dst)) AS neighbors FROM ({ADJACENCY_EDGES_SQL}) GROUP BY src
+"""
+
+RECONCILE_TALLY_COUNTS_SQL = f"""
+WITH t AS (SELECT id, max(value) AS tally FROM ({INGEST_TALLY_LINES_SQL}) GROUP BY id),
+     c AS (SELECT followee AS id, count(*) AS current FROM follows WHERE followee IS NOT NULL GROUP BY followee)
+SELECT coalesce(t.id, c.id) AS id, tally, current,
+       coalesce(CAST(current AS DOUBLE), 0) - coalesce(tally, 0) AS difference
+FROM t FULL OUTER JOIN c ON t.id = c.id
+"""
