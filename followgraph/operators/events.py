@@ -19,36 +19,55 @@ EVENT_COLUMNS = ["event_id", "follower", "followee", "action", "event_time", "in
 LATE_AFTER_SECONDS = 3600
 
 
-def normalized_action(col: Column = F.col("action")) -> Column:
+def normalized_action(col: Column | None = None) -> Column:
     """``follow`` / ``unfollow`` (trimmed, lower case) or null for anything else."""
+    col = F.col("action") if col is None else col
     a = F.lower(F.regexp_replace(col, "^\\s+|\\s+\\z", ""))
     return F.when(a.isin("follow", "unfollow"), a)
 
 
+def arrival_order() -> list[Column]:
+    """Earliest ``ingest_time`` first; the other columns only break exact ties."""
+    return [
+        F.col("ingest_time").asc(),
+        F.col("follower").asc_nulls_first(),
+        F.col("followee").asc_nulls_first(),
+        F.col("action").asc_nulls_first(),
+        F.col("event_time").asc_nulls_first(),
+    ]
+
+
 def dedup_events(events: DataFrame) -> DataFrame:
-    """One row per ``event_id``, taken from its earliest arrival; nothing else filtered.
+    """One row per ``event_id``: its earliest arrival; nothing else filtered.
 
-    Copies share every column but ``ingest_time``, so grouping by the content
-    and keeping the smallest ``ingest_time`` is a hash aggregate whose partial
-    step removes redeliveries before the shuffle.
+    The top-1 per id is a window group limit, so each task keeps only its first
+    copy of an id before the shuffle and redeliveries never cross the network.
     """
-    return events.groupBy("event_id", "follower", "followee", "action", "event_time").agg(
-        F.min("ingest_time").alias("ingest_time")
-    ).select(*EVENT_COLUMNS)
+    win = Window.partitionBy("event_id").orderBy(*arrival_order())
+    return (
+        events.withColumn("__rn", F.row_number().over(win))
+        .where(F.col("__rn") == 1)
+        .select(*EVENT_COLUMNS)
+    )
 
 
-def valid_events(events: DataFrame) -> DataFrame:
-    """Deduplicated valid events with ``action`` normalised."""
+def validate(first: DataFrame) -> DataFrame:
+    """Keep valid events of a deduplicated log, with ``action`` normalised."""
     return (
-        dedup_events(events.where(F.col("followee").isNotNull()))
+        first.where(F.col("followee").isNotNull())
         .withColumn("action", normalized_action())
         .where(F.col("action").isNotNull())
     )
 
 
+def valid_events(events: DataFrame) -> DataFrame:
+    """Valid first arrivals with ``action`` normalised."""
+    return validate(dedup_events(events))
+
+
 def late_events(events: DataFrame, seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """``(event_id, event_time, ingest_time, lateness_seconds)`` for late first arrivals."""
-    first = events.groupBy("event_id", "event_time").agg(F.min("ingest_time").alias("ingest_time"))
+    first = dedup_events(events)
     gap = F.unix_micros("ingest_time") - F.unix_micros("event_time")
     return first.where(gap > F.lit(seconds * 1_000_000)).select(
         "event_id",
@@ -82,12 +101,13 @@ def follow_state(
     pair the valid event with the latest ``event_time`` (larger ``event_id`` on a
     tie) decides. The per-pair top-1 is a window group limit: each task keeps
     only its best row per pair before the shuffle. With ``as_of`` only events at
-    or before that instant count (the bound reaches the Parquet scan).
+    or before that instant count; the bound applies to each event's first
+    arrival, since copies of one id are not promised to agree.
     """
-    ev = events
+    v = valid_events(events)
     if as_of is not None:
-        ev = ev.where(F.col("event_time") <= F.lit(as_of))
-    v = valid_events(ev).select(
+        v = v.where(F.col("event_time") <= F.lit(as_of))
+    v = v.select(
         "follower",
         "followee",
         F.col("event_time"),
@@ -113,21 +133,24 @@ def follow_state(
 
 
 # Reference SQL (DuckDB dialect) for the event queries; the tests compare with it.
-VALID_EVENTS_SQL = """
-(SELECT DISTINCT event_id, follower, followee, lower(trim(action, ' \t\n\r\x0b\x0c')) AS action, event_time
- FROM follow_events WHERE followee IS NOT NULL
-   AND lower(trim(action, ' \t\n\r\x0b\x0c')) IN ('follow', 'unfollow'))
+FIRST_ARRIVALS_SQL = """
+(SELECT event_id, follower, followee, action, event_time, ingest_time FROM follow_events
+ QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingest_time, follower NULLS FIRST,
+         followee NULLS FIRST, action NULLS FIRST, event_time NULLS FIRST) = 1)
 """
 
-DEDUP_FOLLOW_EVENTS_SQL = """
-SELECT event_id, follower, followee, action, event_time, min(ingest_time) AS ingest_time
-FROM follow_events GROUP BY event_id, follower, followee, action, event_time
+VALID_EVENTS_SQL = f"""
+(SELECT event_id, follower, followee, lower(trim(action, ' \t\n\r\x0b\x0c')) AS action, event_time, ingest_time
+ FROM {FIRST_ARRIVALS_SQL} f WHERE followee IS NOT NULL
+   AND lower(trim(action, ' \t\n\r\x0b\x0c')) IN ('follow', 'unfollow'))
 """
 
-LATE_FOLLOW_EVENTS_SQL = """
+DEDUP_FOLLOW_EVENTS_SQL = f"SELECT * FROM {FIRST_ARRIVALS_SQL} f"
+
+LATE_FOLLOW_EVENTS_SQL = f"""
 SELECT event_id, event_time, ingest_time,
        CAST(floor((epoch_us(ingest_time) - epoch_us(event_time)) / 1000000) AS BIGINT) AS lateness_seconds
-FROM (SELECT event_id, event_time, min(ingest_time) AS ingest_time FROM follow_events GROUP BY ALL)
+FROM {FIRST_ARRIVALS_SQL} f
 WHERE epoch_us(ingest_time) - epoch_us(event_time) > 3600000000
 """
 
@@ -165,16 +188,11 @@ SELECT CAST(row_number() OVER (ORDER BY net DESC, followee) AS INTEGER) AS rank,
 FROM ({STREAM_FOLLOWER_COUNTS_SQL}) ORDER BY net DESC, followee LIMIT 10
 """
 
-HOURLY_FOLLOW_GAINS_SQL = """
-WITH first AS (
-  SELECT event_id, follower, followee, lower(trim(action, ' \t\n\r\x0b\x0c')) AS action, event_time,
-         min(ingest_time) AS ingest_time
-  FROM follow_events WHERE followee IS NOT NULL
-  GROUP BY event_id, follower, followee, action, event_time)
+HOURLY_FOLLOW_GAINS_SQL = f"""
 SELECT time_bucket(INTERVAL 1 HOUR, event_time) AS window_start,
        count(*) FILTER (WHERE action = 'follow') AS follows,
        count(*) FILTER (WHERE action = 'unfollow') AS unfollows
-FROM first
-WHERE action IN ('follow', 'unfollow') AND epoch_us(ingest_time) - epoch_us(event_time) <= 3600000000
+FROM {VALID_EVENTS_SQL} v
+WHERE epoch_us(ingest_time) - epoch_us(event_time) <= 3600000000
 GROUP BY 1
 """

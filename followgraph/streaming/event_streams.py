@@ -6,28 +6,29 @@ arrival order. Each job runs until the available input is processed
 started again over more input with the same folders: it continues where it
 stopped without losing or repeating events.
 
-State choices:
-
-* exactly-once event log: the log itself is the memory of seen ids; each batch
-  anti-joins its ids (broadcast when the batch is proven small) against
-  earlier batches' ids;
-* per-followee tallies: Spark's streaming deduplication and aggregation state;
-* hourly gains: event-time windows under a two-hour watermark, so state for
-  old windows is dropped;
-* follow-pair table: a per-pair "latest decision" aggregate; the maximum is
-  idempotent, so replays and repeated deliveries change nothing.
+All jobs share one exactly-once core. Each micro-batch keeps the first arrival
+of every event id in the batch, drops ids already present in the written event
+log (the log is the durable memory of seen ids; the batch's ids are broadcast
+when proven small, so the log is only scanned, never shuffled) and appends the
+fresh events under the batch's own folder. A job then derives its per-batch
+output from the fresh events alone (count deltas, decisions), written the
+same idempotent way, and its final table folds those batch outputs. Because
+arrival order is ingest order, the first batch that holds an id holds its
+earliest copy.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from followgraph.functions.checks import fits_broadcast
-from followgraph.operators.events import EVENT_COLUMNS, normalized_action
+from followgraph.operators.events import EVENT_COLUMNS, dedup_events, validate
 from followgraph.session import scratch_path
-from followgraph.sources import tables
-from followgraph.streaming.sinks import latest_per_key, read_batches, write_batch
+from followgraph.sources import formats, tables
+from followgraph.streaming.sinks import read_batches, write_batch
 
 EVENT_SCHEMA = (
     "event_id bigint, follower bigint, followee bigint, action string, "
@@ -37,10 +38,8 @@ LATE_SECONDS = 3600
 
 
 def event_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """The events under ``path`` (a Parquet file or folder) as a stream, a file per batch."""
-    from followgraph.sources.formats import file_stream
-
-    return file_stream(spark, EVENT_SCHEMA, path, files_per_batch)
+    """The events under ``path`` (a Parquet file, folder or glob) as a stream."""
+    return formats.file_stream(spark, EVENT_SCHEMA, path, files_per_batch)
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -54,26 +53,39 @@ def _folders(spark: SparkSession, out: str | None, name: str) -> str:
     return out or scratch_path(spark, name)
 
 
-# ------------------------------------------------------------------ exactly-once log
+def run_exactly_once(
+    spark: SparkSession,
+    source: str,
+    out: str,
+    derive: Callable[[DataFrame, int], None] | None = None,
+) -> DataFrame:
+    """Maintain ``<out>/log``, the exactly-once event log, and call ``derive``.
 
-def dedup_event_log(spark: SparkSession, source: str, out: str) -> DataFrame:
-    """Append first arrivals to ``<out>/log``; progress in ``<out>/checkpoint``."""
+    ``derive(fresh, batch_id)`` receives each batch's fresh events (first
+    arrivals of ids never seen before) and writes its own outputs idempotently.
+    Returns the log.
+    """
     log = f"{out}/log"
-    schema = EVENT_SCHEMA
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        first = batch.groupBy("event_id", "follower", "followee", "action", "event_time").agg(
-            F.min("ingest_time").alias("ingest_time")
-        ).select(*EVENT_COLUMNS)
+        first = dedup_events(batch)
         ids = first.select("event_id")
-        seen = read_batches(spark, log, schema, before=batch_id).select("event_id")
+        seen = read_batches(spark, log, EVENT_SCHEMA, before=batch_id).select("event_id")
         if fits_broadcast(ids):
             seen = seen.join(F.broadcast(ids), "event_id", "left_semi")
-        fresh = first.join(seen, "event_id", "left_anti")
+        fresh = first.join(seen, "event_id", "left_anti").select(*EVENT_COLUMNS)
         write_batch(fresh, log, batch_id)
+        if derive is not None:
+            derive(read_batches(spark, log, EVENT_SCHEMA).where(F.col("batch_id") == batch_id).drop("batch_id"), batch_id)
 
     _run(event_stream(spark, source).writeStream.foreachBatch(merge), f"{out}/checkpoint")
-    return read_batches(spark, log, schema).drop("batch_id")
+    return read_batches(spark, log, EVENT_SCHEMA).drop("batch_id")
+
+
+# ------------------------------------------------------------------ exactly-once log
+
+def dedup_event_log(spark: SparkSession, source: str, out: str) -> DataFrame:
+    return run_exactly_once(spark, source, out)
 
 
 def stream_dedup_follow_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -82,32 +94,22 @@ def stream_dedup_follow_events(spark: SparkSession, root: str, out: str | None =
 
 # ------------------------------------------------------------------ tallies
 
-def _valid(stream: DataFrame) -> DataFrame:
-    return stream.where(F.col("followee").isNotNull()).withColumn("action", normalized_action()).where(
-        F.col("action").isNotNull()
-    )
-
-
 def follower_tallies(spark: SparkSession, source: str, out: str) -> DataFrame:
-    """Per-followee follow/unfollow counts, each event id once; updates in ``<out>/updates``."""
-    updates = f"{out}/updates"
-    counted = (
-        _valid(event_stream(spark, source))
-        .dropDuplicates(["event_id"])
-        .groupBy("followee")
-        .agg(
+    """``(followee, follows, unfollows, net)`` over valid events, each id once."""
+    deltas = f"{out}/tally-deltas"
+
+    def derive(fresh: DataFrame, batch_id: int) -> None:
+        d = validate(fresh).groupBy("followee").agg(
             F.count_if(F.col("action") == "follow").alias("follows"),
             F.count_if(F.col("action") == "unfollow").alias("unfollows"),
         )
-    )
-    _run(
-        counted.writeStream.outputMode("update").foreachBatch(lambda df, b: write_batch(df, updates, b)),
-        f"{out}/checkpoint",
-    )
-    table = read_batches(spark, updates, "followee bigint, follows bigint, unfollows bigint")
-    return latest_per_key(table, ["followee"], ["follows", "unfollows"]).withColumn(
-        "net", F.col("follows") - F.col("unfollows")
-    )
+        write_batch(d, deltas, batch_id)
+
+    run_exactly_once(spark, source, out, derive)
+    table = read_batches(spark, deltas, "followee bigint, follows bigint, unfollows bigint")
+    return table.groupBy("followee").agg(
+        F.sum("follows").cast("bigint").alias("follows"), F.sum("unfollows").cast("bigint").alias("unfollows")
+    ).withColumn("net", F.col("follows") - F.col("unfollows"))
 
 
 def stream_follower_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -116,8 +118,6 @@ def stream_follower_counts(spark: SparkSession, root: str, out: str | None = Non
 
 def stream_top_followed(spark: SparkSession, root: str, out: str | None = None, n: int = 10) -> DataFrame:
     """The ``n`` followees with the largest net gain, from the streamed tallies."""
-    from pyspark.sql import Window
-
     tallies = stream_follower_counts(spark, root, out)
     top = tallies.orderBy(F.desc("net"), F.asc("followee")).limit(n)
     return top.select(
@@ -130,41 +130,38 @@ def stream_top_followed(spark: SparkSession, root: str, out: str | None = None,
 # ------------------------------------------------------------------ hourly gains
 
 def hourly_gains(spark: SparkSession, source: str, out: str) -> DataFrame:
-    """Follows and unfollows per event-time hour, events over an hour late set aside.
+    """Follows and unfollows per UTC event-time hour; events over an hour late set aside.
 
-    An event counts when its first arrival is at most an hour after it happened;
-    an on-time first copy always arrives before any late copy, so a row-level
-    lateness test followed by deduplication counts exactly those events. The
-    two-hour watermark keeps every on-time event (clock skew included) while
-    letting Spark drop state of finished hours. Late rows go to ``<out>/late``.
+    An event's arrival is its first copy's ingest time. Late valid events go to
+    ``<out>/late`` (the side output) with their lateness in seconds.
     """
+    deltas, late_out = f"{out}/hour-deltas", f"{out}/late"
     lateness = F.unix_micros("ingest_time") - F.unix_micros("event_time")
-    valid = _valid(event_stream(spark, source))
-    on_time = valid.where(lateness <= F.lit(LATE_SECONDS * 1_000_000))
-    counted = (
-        on_time.withWatermark("event_time", "2 hours")
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .groupBy(F.window("event_time", "1 hour").alias("w"))
-        .agg(
-            F.count_if(F.col("action") == "follow").alias("follows"),
-            F.count_if(F.col("action") == "unfollow").alias("unfollows"),
+
+    def derive(fresh: DataFrame, batch_id: int) -> None:
+        v = validate(fresh).withColumn("__late", lateness > F.lit(LATE_SECONDS * 1_000_000))
+        counts = (
+            v.where(~F.col("__late"))
+            .groupBy(F.window("event_time", "1 hour").start.alias("window_start"))
+            .agg(
+                F.count_if(F.col("action") == "follow").alias("follows"),
+                F.count_if(F.col("action") == "unfollow").alias("unfollows"),
+            )
         )
-        .select(F.col("w.start").alias("window_start"), "follows", "unfollows")
-    )
-    updates = f"{out}/updates"
-    _run(
-        counted.writeStream.outputMode("update").foreachBatch(lambda df, b: write_batch(df, updates, b)),
-        f"{out}/checkpoint",
-    )
-    late = valid.where(lateness > F.lit(LATE_SECONDS * 1_000_000)).withColumn(
-        "lateness_seconds", F.floor(lateness / F.lit(1_000_000)).cast("bigint")
-    )
-    _run(
-        late.writeStream.foreachBatch(lambda df, b: write_batch(df, f"{out}/late", b)),
-        f"{out}/late-checkpoint",
+        write_batch(counts, deltas, batch_id)
+        write_batch(
+            v.where(F.col("__late"))
+            .drop("__late")
+            .withColumn("lateness_seconds", F.floor(lateness / F.lit(1_000_000)).cast("bigint")),
+            late_out,
+            batch_id,
+        )
+
+    run_exactly_once(spark, source, out, derive)
+    table = read_batches(spark, deltas, "window_start timestamp, follows bigint, unfollows bigint")
+    return table.groupBy("window_start").agg(
+        F.sum("follows").cast("bigint").alias("follows"), F.sum("unfollows").cast("bigint").alias("unfollows")
     )
-    table = read_batches(spark, updates, "window_start timestamp, follows bigint, unfollows bigint")
-    return latest_per_key(table, ["window_start"], ["follows", "unfollows"])
 
 
 def stream_hourly_follow_gains(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -173,38 +170,42 @@ def stream_hourly_follow_gains(spark: SparkSession, root: str, out: str | None =
 
 # ------------------------------------------------------------------ follow-pair upsert
 
+DECISION_SCHEMA = "follower bigint, followee bigint, event_time timestamp, event_id bigint, present boolean"
+
+
 def upsert_follow_pairs(spark: SparkSession, snapshot_edges: DataFrame, source: str, out: str) -> DataFrame:
     """Merge the event stream into the follow-pair table seeded from the snapshot.
 
     ``<out>/snapshot`` holds the snapshot's distinct pairs (written once);
-    ``<out>/decisions`` the latest valid event per pair as the stream advances.
-    The present pairs are those whose latest decision is a follow, or that are
-    in the snapshot without any decision.
+    ``<out>/decisions`` each batch's latest valid event per pair. Folding the
+    decisions with a maximum is idempotent, so replayed batches change nothing.
+    A pair is present when its latest decision is a follow, or when it is in
+    the snapshot and no event decided it.
     """
-    from followgraph.sources import formats
-
     snap = f"{out}/snapshot"
     if not formats.is_complete(spark, snap):
         snapshot_edges.select(F.col("src").alias("follower"), F.col("dst").alias("followee")).distinct().write.mode(
             "overwrite"
         ).parquet(snap)
-    decided = (
-        _valid(event_stream(spark, source))
-        .groupBy("follower", "followee")
-        .agg(F.max(F.struct("event_time", "event_id", (F.col("action") == "follow").alias("present"))).alias("d"))
-        .select("follower", "followee", "d.event_time", "d.event_id", "d.present")
-    )
     decisions = f"{out}/decisions"
-    _run(
-        decided.writeStream.outputMode("update").foreachBatch(lambda df, b: write_batch(df, decisions, b)),
-        f"{out}/checkpoint",
-    )
-    table = read_batches(
-        spark, decisions, "follower bigint, followee bigint, event_time timestamp, event_id bigint, present boolean"
+    latest_first = [F.col("event_time").desc(), F.col("event_id").desc()]
+
+    def derive(fresh: DataFrame, batch_id: int) -> None:
+        win = Window.partitionBy("follower", "followee").orderBy(*latest_first)
+        d = (
+            validate(fresh)
+            .withColumn("__rn", F.row_number().over(win))
+            .where(F.col("__rn") == 1)
+            .select("follower", "followee", "event_time", "event_id", (F.col("action") == "follow").alias("present"))
+        )
+        write_batch(d, decisions, batch_id)
+
+    run_exactly_once(spark, source, out, derive)
+    table = read_batches(spark, decisions, DECISION_SCHEMA)
+    win = Window.partitionBy("follower", "followee").orderBy(*latest_first)
+    latest = table.withColumn("__rn", F.row_number().over(win)).where(F.col("__rn") == 1).select(
+        "follower", "followee", "present"
     )
-    latest = table.groupBy("follower", "followee").agg(
-        F.max(F.struct("event_time", "event_id", "present")).alias("d")
-    ).select("follower", "followee", F.col("d.present").alias("present"))
     base = spark.read.parquet(snap).withColumn("base", F.lit(True))
     merged = base.join(latest, ["follower", "followee"], "full_outer")
     return merged.where(F.coalesce(F.col("present"), F.col("base"))).select("follower", "followee")
