@@ -19,10 +19,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from followgraph.functions.skew import hot_keys
-from followgraph.session import cut_lineage, shuffle_partitions
+from followgraph.session import cut_lineage, shuffle_partitions, static_planning
 
 
 @dataclass
@@ -50,21 +51,26 @@ def prepare_search_graph(edges: DataFrame, partitions: int | None = None) -> Sea
         )
         .repartition(parts, "src", "salt")
     )
-    return SearchGraph(cut_lineage(salted), hot, parts)
+    # a loop invariant with a short lineage: kept in memory and on disk with its
+    # partitioning, and recomputed from the source if an executor is lost
+    return SearchGraph(salted.persist(StorageLevel.MEMORY_AND_DISK), hot, parts)
 
 
-def expand(frontier: DataFrame, graph: SearchGraph) -> DataFrame:
-    """``(source, id, parent)``: out-neighbours of frontier rows ``(source, id)``.
+def expand(frontier: DataFrame, graph: SearchGraph, carry: list[str] | None = None) -> DataFrame:
+    """``(source, id, parent, *carry)``: out-neighbours of frontier rows ``(source, id)``.
 
     Frontier rows of a salted follower are copied once per bucket so that they
-    meet every bucket of its edges.
+    meet every bucket of its edges. ``carry`` names frontier columns passed on
+    with each neighbour (as the parent's values).
     """
+    carry = carry or []
     hot = F.broadcast(graph.hot.withColumnRenamed("src", "__h"))
     f = (
         frontier.join(hot, F.col("id") == F.col("__h"), "left")
         .select(
             "source",
             F.col("id").alias("src"),
+            *carry,
             F.explode(
                 F.when(F.col("__buckets").isNotNull(), F.sequence(F.lit(0), F.col("__buckets") - 1))
                 .otherwise(F.array(F.lit(0)))
@@ -73,7 +79,7 @@ def expand(frontier: DataFrame, graph: SearchGraph) -> DataFrame:
         .repartition(graph.partitions, "src", "salt")
     )
     return f.join(graph.edges, ["src", "salt"]).select(
-        "source", F.col("dst").alias("id"), F.col("src").alias("parent")
+        "source", F.col("dst").alias("id"), F.col("src").alias("parent"), *carry
     )
 
 
@@ -81,49 +87,66 @@ def bfs_levels(
     edges: DataFrame,
     sources: DataFrame,
     max_depth: int | None = None,
-    with_parent: bool = False,
+    with_chain: bool = False,
     stop_when: DataFrame | None = None,
 ) -> list[DataFrame]:
     """Search from every ``source`` row; return the checkpointed levels 0, 1, 2, ...
 
     Level ``d`` holds ``(source, id, distance)`` for the users first reached at
-    distance ``d`` (and ``parent``, the smallest predecessor at ``d - 1``, when
-    ``with_parent``). Every source has its level-0 row even without edges. The
-    search ends when a level is empty, after ``max_depth`` levels if given, or
-    once every ``(source, id)`` row of ``stop_when`` was reached.
+    distance ``d``. With ``with_chain`` it also holds ``path``, the predecessors
+    nearest first (the smallest in-neighbour at ``d - 1``, then its own path;
+    ``[source]`` for the source) and ``chain`` (the user followed by its path).
+    Every source has its level-0 row even without edges. The search ends when a
+    level is empty, after ``max_depth`` levels if given, or once every
+    ``(source, id)`` row of ``stop_when`` was reached.
+
+    The visited set is the union of the level checkpoints. Each level is
+    hash-partitioned by ``(source, id)`` and the union keeps that partitioning,
+    so the anti join shuffles only the candidates and no round rewrites what
+    earlier rounds found.
     """
-    graph = prepare_search_graph(edges)
-    parts = graph.partitions
-    level0 = sources.select(F.col("source").cast("bigint"), F.col("source").cast("bigint").alias("id"))
-    level0 = level0.distinct().withColumn("distance", F.lit(0).cast("bigint"))
-    if with_parent:
-        level0 = level0.withColumn("parent", F.lit(None).cast("bigint"))
-    frontier = cut_lineage(level0.repartition(parts, "source", "id"))
-    visited = cut_lineage(frontier.select("source", "id").repartition(parts, "source", "id"))
-    levels = [frontier]
-    depth = 0
-    while True:
-        if max_depth is not None and depth >= max_depth:
-            break
-        if stop_when is not None and stop_when.join(visited, ["source", "id"], "left_anti").isEmpty():
-            break
-        depth += 1
-        cand = expand(frontier.select("source", "id"), graph)
-        if with_parent:
-            cand = cand.groupBy("source", "id").agg(F.min("parent").alias("parent"))
-        else:
-            cand = cand.select("source", "id").distinct()
-        fresh = cand.repartition(parts, "source", "id").join(visited, ["source", "id"], "left_anti")
-        cols = ["source", "id", F.lit(depth).cast("bigint").alias("distance")]
-        if with_parent:
-            cols.append("parent")
-        frontier = cut_lineage(fresh.select(*cols))
-        if frontier.isEmpty():
-            break
-        levels.append(frontier)
-        visited = cut_lineage(
-            visited.unionByName(frontier.select("source", "id")).repartition(parts, "source", "id")
+    spark = edges.sparkSession
+    with static_planning(spark):
+        graph = prepare_search_graph(edges)
+        parts = graph.partitions
+        level0 = (
+            sources.select(F.col("source").cast("bigint"), F.col("source").cast("bigint").alias("id"))
+            .distinct()
+            .withColumn("distance", F.lit(0).cast("bigint"))
         )
+        if with_chain:
+            level0 = level0.withColumn("path", F.array("id")).withColumn("chain", F.array("id"))
+        frontier = cut_lineage(level0.repartition(parts, "source", "id"))
+        levels = [frontier]
+        visited = frontier.select("source", "id")
+        depth = 0
+        while True:
+            if max_depth is not None and depth >= max_depth:
+                break
+            if stop_when is not None and stop_when.join(visited, ["source", "id"], "left_anti").isEmpty():
+                break
+            depth += 1
+            if with_chain:
+                cand = expand(frontier.select("source", "id", "chain"), graph, ["chain"])
+                cand = cand.groupBy("source", "id").agg(F.min(F.struct("parent", "chain")).alias("p")).select(
+                    "source",
+                    "id",
+                    F.col("p.chain").alias("path"),
+                    F.concat(F.array("id"), F.col("p.chain")).alias("chain"),
+                )
+            else:
+                cand = expand(frontier.select("source", "id"), graph).select("source", "id").distinct()
+            # the aggregate already hash-partitions candidates by (source, id)
+            fresh = cand.join(visited, ["source", "id"], "left_anti")
+            cols = ["source", "id", F.lit(depth).cast("bigint").alias("distance")]
+            if with_chain:
+                cols += ["path", "chain"]
+            frontier = cut_lineage(fresh.select(*cols))
+            if frontier.isEmpty():
+                break
+            levels.append(frontier)
+            visited = visited.unionByName(frontier.select("source", "id"))
+    graph.edges.unpersist()
     return levels
 
 

@@ -2,8 +2,9 @@
 
 The canonical predecessor of a user at distance d is its smallest in-neighbour
 at distance d - 1; its path lists predecessors nearest first and ends at the
-source (the source's own path is ``[source]``). Paths are attached level by
-level after the search, so the search itself moves only ids.
+source (the source's own path is ``[source]``). The single-source search
+carries each user's chain (itself, then its path) in the frontier, so a path
+is the parent's chain and needs no second pass.
 """
 
 from __future__ import annotations
@@ -12,39 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from followgraph.operators.adjacency import adjacency_list
-from followgraph.plans.bfs import bfs_levels
-from followgraph.session import cut_lineage
-
-
-def attach_paths(levels: list[DataFrame]) -> DataFrame:
-    """``(id, distance, path)`` from single-source levels that carry ``parent``.
-
-    ``chain(v)`` is v followed by its predecessors back to the source; the path
-    of v is the chain of its parent, and the source's own path is ``[source]``.
-    """
-    chains = [cut_lineage(levels[0].select("id", "distance", F.array("id").alias("chain")))]
-    out = [levels[0].select("id", "distance", F.array("id").alias("path"))]
-    for lv in levels[1:]:
-        prev = chains[-1].select(F.col("id").alias("parent"), F.col("chain").alias("pchain"))
-        cur = cut_lineage(
-            lv.join(prev, "parent").select(
-                "id", "distance", F.concat(F.array("id"), F.col("pchain")).alias("chain"),
-                F.col("pchain").alias("path"),
-            )
-        )
-        chains.append(cur.select("id", "distance", "chain"))
-        out.append(cur.select("id", "distance", "path"))
-    result = out[0]
-    for p in out[1:]:
-        result = result.unionByName(p)
-    return result
+from followgraph.plans.bfs import bfs_levels, union_levels
 
 
 def shortest_path_tree(edges: DataFrame, source: int) -> DataFrame:
     """``(id, distance, path)`` for every user reached from ``source``."""
     spark = edges.sparkSession
     src = spark.range(1).select(F.lit(source).cast("bigint").alias("source"))
-    return attach_paths(bfs_levels(edges, src, with_parent=True))
+    return union_levels(bfs_levels(edges, src, with_chain=True)).select("id", "distance", "path")
 
 
 def path_state(edges: DataFrame, tree: DataFrame) -> DataFrame:
@@ -64,30 +40,25 @@ def shortest_paths_from_source(edges: DataFrame, source: int) -> DataFrame:
 def follow_path_between(edges: DataFrame, source: int, target: int) -> DataFrame:
     """One row ``(source, target, distance, route)``; route walks from source to target.
 
-    The search stops at the level that reaches the target; the route is read
-    back through the per-level parent pointers, one small lookup per step.
+    The search stops at the level that reaches the target; the route is the
+    reverse of the target's chain (itself, then its canonical predecessors).
     """
     spark = edges.sparkSession
     src = spark.range(1).select(F.lit(source).cast("bigint").alias("source"))
     goal = spark.range(1).select(
         F.lit(source).cast("bigint").alias("source"), F.lit(target).cast("bigint").alias("id")
     )
-    levels = bfs_levels(edges, src, with_parent=True, stop_when=goal)
-    distance = None
-    route = None
-    for lv in levels:
-        hit = lv.where(F.col("id") == F.lit(target)).select("distance").collect()
-        if hit:
-            distance = int(hit[0].distance)
-            break
-    if distance is not None:
-        route = [target]
-        node = target
-        for d in range(distance, 0, -1):
-            node = int(levels[d].where(F.col("id") == F.lit(node)).select("parent").collect()[0].parent)
-            route.append(node)
-        route.reverse()
-    return spark.createDataFrame(
-        [(source, target, distance, route)],
-        "source bigint, target bigint, distance bigint, route array<bigint>",
+    levels = bfs_levels(edges, src, with_chain=True, stop_when=goal)
+    found = union_levels(levels).where(F.col("id") == F.lit(target))
+    row = spark.range(1).select(
+        F.lit(source).cast("bigint").alias("source"), F.lit(target).cast("bigint").alias("target")
     )
+    return row.join(
+        found.select(
+            F.col("id").alias("target"),
+            "distance",
+            F.when(F.col("distance") == 0, F.array("id")).otherwise(F.reverse("chain")).alias("route"),
+        ),
+        "target",
+        "left",
+    ).select("source", "target", "distance", "route")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,3 +55,27 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def static_planning(spark: SparkSession):
+    """Plan the rounds of an iterative job statically, then restore the settings.
+
+    Adaptive execution re-plans each query and its checkpoints lose their hash
+    partitioning, so every round would reshuffle tables that are already laid
+    out by key. Inside this block adaptive execution is off, and broadcasts
+    happen only where a join hints them for data of proven size (size estimates
+    of checkpointed round tables compound and cannot be trusted).
+    """
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
