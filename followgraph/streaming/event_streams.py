@@ -173,42 +173,109 @@ def stream_hourly_follow_gains(spark: SparkSession, root: str, out: str | None =
 DECISION_SCHEMA = "follower bigint, followee bigint, event_time timestamp, event_id bigint, present boolean"
 
 
+def _seed_snapshot(spark: SparkSession, snapshot_edges: DataFrame, snap: str) -> None:
+    if not formats.is_complete(spark, snap):
+        snapshot_edges.select(F.col("src").alias("follower"), F.col("dst").alias("followee")).distinct().write.mode(
+            "overwrite"
+        ).parquet(snap)
+
+
+def _latest_first() -> list:
+    return [F.col("event_time").desc(), F.col("event_id").desc()]
+
+
+def _batch_decisions(fresh: DataFrame) -> DataFrame:
+    """The latest valid event per pair among a batch's fresh events."""
+    win = Window.partitionBy("follower", "followee").orderBy(*_latest_first())
+    return (
+        validate(fresh)
+        .withColumn("__rn", F.row_number().over(win))
+        .where(F.col("__rn") == 1)
+        .select("follower", "followee", "event_time", "event_id", (F.col("action") == "follow").alias("present"))
+    )
+
+
+def current_pairs(spark: SparkSession, snap: str, decisions: str, upto: int | None = None) -> DataFrame:
+    """Present ``(follower, followee)`` pairs: the snapshot changed by decisions up to a batch."""
+    table = read_batches(spark, decisions, DECISION_SCHEMA)
+    if upto is not None:
+        table = table.where(F.col("batch_id") <= F.lit(upto))
+    win = Window.partitionBy("follower", "followee").orderBy(*_latest_first())
+    latest = table.withColumn("__rn", F.row_number().over(win)).where(F.col("__rn") == 1).select(
+        "follower", "followee", "present"
+    )
+    base = spark.read.parquet(snap).withColumn("base", F.lit(True))
+    merged = base.join(latest, ["follower", "followee"], "full_outer")
+    return merged.where(F.coalesce(F.col("present"), F.col("base"))).select("follower", "followee")
+
+
 def upsert_follow_pairs(spark: SparkSession, snapshot_edges: DataFrame, source: str, out: str) -> DataFrame:
     """Merge the event stream into the follow-pair table seeded from the snapshot.
 
     ``<out>/snapshot`` holds the snapshot's distinct pairs (written once);
     ``<out>/decisions`` each batch's latest valid event per pair. Folding the
-    decisions with a maximum is idempotent, so replayed batches change nothing.
+    decisions by latest event is idempotent, so replayed batches change nothing.
     A pair is present when its latest decision is a follow, or when it is in
     the snapshot and no event decided it.
     """
-    snap = f"{out}/snapshot"
-    if not formats.is_complete(spark, snap):
-        snapshot_edges.select(F.col("src").alias("follower"), F.col("dst").alias("followee")).distinct().write.mode(
-            "overwrite"
-        ).parquet(snap)
-    decisions = f"{out}/decisions"
-    latest_first = [F.col("event_time").desc(), F.col("event_id").desc()]
+    snap, decisions = f"{out}/snapshot", f"{out}/decisions"
+    _seed_snapshot(spark, snapshot_edges, snap)
 
     def derive(fresh: DataFrame, batch_id: int) -> None:
-        win = Window.partitionBy("follower", "followee").orderBy(*latest_first)
-        d = (
+        write_batch(_batch_decisions(fresh), decisions, batch_id)
+
+    run_exactly_once(spark, source, out, derive)
+    return current_pairs(spark, snap, decisions)
+
+
+# ------------------------------------------------------------------ triangle alerts
+
+ALERT_SCHEMA = "event_id bigint, follower bigint, followee bigint, event_time timestamp, triangles bigint"
+
+
+def triangle_alerts(spark: SparkSession, snapshot_edges: DataFrame, source: str, out: str) -> DataFrame:
+    """Alert on every arriving follow event that closes a directed triangle.
+
+    A valid follow event ``a→b`` (its first arrival) closes a triangle when the
+    graph as it stands after the event's micro-batch holds ``b→c`` and ``c→a``
+    for some third user c. One alert row per such event: ``event_id``,
+    ``follower``, ``followee``, ``event_time`` and ``triangles``, the number of
+    distinct c. The wedge join is keyed on the followee, so celebrity followees
+    are salted. Alerts of each batch are written to ``<out>/alerts``.
+    """
+    from followgraph.functions.skew import skew_join
+
+    snap, decisions, alerts = f"{out}/snapshot", f"{out}/decisions", f"{out}/alerts"
+    _seed_snapshot(spark, snapshot_edges, snap)
+
+    def derive(fresh: DataFrame, batch_id: int) -> None:
+        write_batch(_batch_decisions(fresh), decisions, batch_id)
+        graph = current_pairs(spark, snap, decisions, upto=batch_id)
+        follows = (
             validate(fresh)
-            .withColumn("__rn", F.row_number().over(win))
-            .where(F.col("__rn") == 1)
-            .select("follower", "followee", "event_time", "event_id", (F.col("action") == "follow").alias("present"))
+            .where((F.col("action") == "follow") & (F.col("follower") != F.col("followee")))
+            .select("event_id", F.col("follower").alias("a"), F.col("followee").alias("b"), "event_time")
+        )
+        out_of_b = graph.select(F.col("follower").alias("b2"), F.col("followee").alias("c"))
+        wedges = skew_join(follows, out_of_b, "b", "b2").where((F.col("c") != F.col("a")) & (F.col("c") != F.col("b")))
+        closing = graph.select(F.col("follower").alias("c"), F.col("followee").alias("a"))
+        found = wedges.join(closing, ["c", "a"]).groupBy("event_id", "a", "b", "event_time").agg(
+            F.count_distinct("c").alias("triangles")
+        )
+        write_batch(
+            found.select("event_id", F.col("a").alias("follower"), F.col("b").alias("followee"), "event_time", "triangles"),
+            alerts,
+            batch_id,
         )
-        write_batch(d, decisions, batch_id)
 
     run_exactly_once(spark, source, out, derive)
-    table = read_batches(spark, decisions, DECISION_SCHEMA)
-    win = Window.partitionBy("follower", "followee").orderBy(*latest_first)
-    latest = table.withColumn("__rn", F.row_number().over(win)).where(F.col("__rn") == 1).select(
-        "follower", "followee", "present"
+    return read_batches(spark, alerts, ALERT_SCHEMA).drop("batch_id")
+
+
+def stream_triangle_alerts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return triangle_alerts(
+        spark, tables.edges(spark, root), f"{root}/follow_events.parquet", _folders(spark, out, "alerts")
     )
-    base = spark.read.parquet(snap).withColumn("base", F.lit(True))
-    merged = base.join(latest, ["follower", "followee"], "full_outer")
-    return merged.where(F.coalesce(F.col("present"), F.col("base"))).select("follower", "followee")
 
 
 def stream_edge_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -110,3 +110,12 @@ def test_edge_file_ingest_restart(spark):
         [(n, i + 1, t) for n, text in files.items() for i, t in enumerate(text)], schema
     )
     assert lines.edge_file_report(every).groupBy().sum("quarantined").collect()[0][0] == 3
+
+
+def test_triangle_alerts(spark):
+    # made-up snapshot: 20→30 and 30→10 exist, so the follow 10→20 closes 10→20→30→10
+    snapshot = spark.createDataFrame([(20, 30), (30, 10), (21, 40)], "src bigint, dst bigint")
+    got = run_twice(spark, lambda s, p, o: event_streams.triangle_alerts(s, snapshot, p, o))
+    rows = {(r.event_id, r.follower, r.followee, r.triangles) for r in got.collect()}
+    # event 1 (10→20) and event 8 (10→20 again) both close the triangle; 12→21 needs 40→12
+    assert rows == {(1, 10, 20, 1), (8, 10, 20, 1)}
