@@ -119,3 +119,21 @@ def test_triangle_alerts(spark):
     rows = {(r.event_id, r.follower, r.followee, r.triangles) for r in got.collect()}
     # event 1 (10→20) and event 8 (10→20 again) both close the triangle; 12→21 needs 40→12
     assert rows == {(1, 10, 20, 1), (8, 10, 20, 1)}
+
+
+def test_incremental_pagerank_tracks_the_current_graph(spark):
+    from followgraph.plans.pagerank import pagerank
+
+    # self-follows make the walk aperiodic, so undamped rounds converge
+    snapshot = spark.createDataFrame(
+        [(10, 20), (20, 30), (30, 10), (10, 10), (21, 40), (40, 21), (21, 21)], "src bigint, dst bigint"
+    )
+    got = run_twice(spark, lambda s, p, o: event_streams.pagerank_updates(s, snapshot, p, o, max_rounds=60, tol=1e-10))
+    ranks = {r.id: r.rank for r in got.collect()}
+    assert abs(sum(ranks.values()) - 1.0) < 1e-9
+    state = events.follow_state(snapshot, spark.createDataFrame(EVENTS, SCHEMA)).selectExpr("follower AS src", "followee AS dst")
+    users = {r.id for r in state.selectExpr("src AS id").union(state.selectExpr("dst AS id")).distinct().collect()}
+    assert set(ranks) == users
+    # the warm-started vector is a fixed point of one more round on the current graph
+    again = {r.id: r.rank for r in pagerank(state, 1, initial=got).ranks.collect()}
+    assert all(abs(again[k] - v) < 1e-4 for k, v in ranks.items())
