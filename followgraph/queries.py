@@ -245,11 +245,18 @@ def adjacency_export_job(spark, root, out=None) -> DataFrame:
 
 
 def default_adjacency_source(spark, root) -> int:
-    """The smallest vertex with a valid adjacency line: the default search source."""
-    row = lines.adjacency_edges(tables.adjacency_lines(spark, root)).agg(F.min("src").alias("s")).collect()[0]
-    if row.s is None:
+    """The default search source: the vertex listing the most neighbours (smaller id on a tie)."""
+    top = (
+        lines.adjacency_edges(tables.adjacency_lines(spark, root))
+        .groupBy("src")
+        .count()
+        .orderBy(F.desc("count"), F.asc("src"))
+        .limit(1)
+        .collect()
+    )
+    if not top:
         raise ValueError("no valid adjacency line")
-    return int(row.s)
+    return int(top[0].src)
 
 
 def shortest_paths_driver_job(spark, root, source: int | None = None, out=None) -> DataFrame:
