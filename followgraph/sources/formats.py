@@ -159,3 +159,37 @@ def file_stream(spark: SparkSession, schema: str, path: str, files_per_batch: in
         parent, name = path.rstrip("/").rsplit("/", 1)
         path = f"{parent}/{{{name}}}"
     return reader.parquet(path)
+
+
+# ------------------------------------------------------------------ text readers
+
+
+def read_edges(spark: SparkSession, path: str, mode: str = "FAILFAST") -> DataFrame:
+    """``(src, dst)`` from headerless ``follower,followee`` files (a file or a folder).
+
+    Both fields must be numeric: ``FAILFAST`` (the default) raises on the first
+    malformed line when the data is read; ``DROPMALFORMED`` or ``PERMISSIVE``
+    are passed through to the CSV reader. The check is lazy, so select both
+    columns when validating.
+    """
+    return spark.read.schema("src bigint, dst bigint").option("mode", mode).csv(path)
+
+
+def read_values(spark: SparkSession, path: str) -> DataFrame:
+    """``(id, value)`` from whitespace-separated ``user count`` files; invalid lines are skipped."""
+    from followgraph.sources.lines import parse_tally_lines
+
+    raw = spark.read.text(path).select(
+        F.lit(path).alias("file_name"), F.lit(0).cast("bigint").alias("line_no"), F.col("value").alias("line")
+    )
+    return parse_tally_lines(raw).select("id", "value")
+
+
+def read_adjacency(spark: SparkSession, path: str) -> DataFrame:
+    """``(id, neighbors)`` from ``vertex<TAB>n1,n2,...`` files; lists of a repeated vertex combine."""
+    from followgraph.sources.lines import parse_adjacency_lines
+
+    raw = spark.read.text(path).select(
+        F.lit(path).alias("file_name"), F.lit(0).cast("bigint").alias("line_no"), F.col("value").alias("line")
+    )
+    return parse_adjacency_lines(raw)

@@ -135,3 +135,45 @@ def test_repartitioning_changes_nothing(spark):
     a = walks.triangle_count(e).collect()
     b = walks.triangle_count(e.repartition(7)).collect()
     assert a == b
+
+
+def test_chain_graph_pagerank_with_sink(spark):
+    from fractions import Fraction
+
+    from followgraph.sources.synthetic import chain_graph
+
+    e = chain_graph(spark, 3)
+    assert sorted(tuple(r) for r in e.collect()) == [
+        (1, 2), (2, 3), (3, 0), (4, 5), (5, 6), (6, 0), (7, 8), (8, 9), (9, 0)
+    ]
+    expected = {
+        1: (Fraction(1, 27), Fraction(4, 27), Fraction(4, 27), Fraction(1, 3)),
+        2: (Fraction(4, 81), Fraction(7, 81), Fraction(16, 81), Fraction(4, 9)),
+        10: (Fraction(29404, 531441), Fraction(59071, 531441), Fraction(88672, 531441), Fraction(29404, 59049)),
+    }
+    for rounds, (head, mid, tail, sink) in expected.items():
+        res = pagerank.pagerank(e, rounds, sink_id=0)
+        got = {r.id: r.rank for r in res.ranks.collect()}
+        for ids, want in [((1, 4, 7), head), ((2, 5, 8), mid), ((3, 6, 9), tail), ((0,), sink)]:
+            for i in ids:
+                assert got[i] == pytest.approx(float(want), rel=1e-12)
+        assert all(abs(r.mass - 1.0) < 1e-12 for r in res.mass().collect())
+
+
+def test_read_edge_files(spark, tmp_path):
+    from followgraph.sources import formats
+
+    # made-up edge file with malformed lines: an extra field, one field, letters, a blank line
+    path = tmp_path / "edges.csv"
+    path.write_text("1,2\n3,4,extra\n5\nx,6\n\n007,8\n")
+    with pytest.raises(Exception):
+        formats.read_edges(spark, str(path)).collect()
+    kept = formats.read_edges(spark, str(path), mode="DROPMALFORMED").collect()
+    assert sorted(tuple(r) for r in kept) == [(1, 2), (7, 8)]
+    counts = tmp_path / "counts.tsv"
+    counts.write_text("2\t17\n3 4.5\nbad\n")
+    assert sorted(tuple(r) for r in formats.read_values(spark, str(counts)).collect()) == [(2, 17.0), (3, 4.5)]
+    adj = tmp_path / "adj.txt"
+    adj.write_text("1\t3,2\n1\t2\n4\n5\t6,\n")
+    got = {r.id: r.neighbors for r in formats.read_adjacency(spark, str(adj)).collect()}
+    assert got == {1: [2, 2, 3]}
