@@ -50,9 +50,11 @@ def prepare_search_graph(edges: DataFrame, partitions: int | None = None) -> Sea
             "dst",
         )
         .repartition(parts, "src", "salt")
+        .sortWithinPartitions("src", "salt")
     )
     # a loop invariant with a short lineage: kept in memory and on disk with its
-    # partitioning, and recomputed from the source if an executor is lost
+    # partitioning and order (so round joins merge instead of sorting it again),
+    # and recomputed from the source if an executor is lost
     return SearchGraph(salted.persist(StorageLevel.MEMORY_AND_DISK), hot, parts)
 
 
@@ -100,10 +102,10 @@ def bfs_levels(
     level is empty, after ``max_depth`` levels if given, or once every
     ``(source, id)`` row of ``stop_when`` was reached.
 
-    The visited set is the union of the level checkpoints. Each level is
-    hash-partitioned by ``(source, id)`` and the union keeps that partitioning,
-    so the anti join shuffles only the candidates and no round rewrites what
-    earlier rounds found.
+    The visited set is the list of level checkpoints, each hash-partitioned by
+    ``(source, id)`` and sorted within its partitions. New candidates are
+    anti-joined against each level in turn by merging, so a round shuffles only
+    its candidates and never rewrites or re-sorts what earlier rounds found.
     """
     spark = edges.sparkSession
     with static_planning(spark):
@@ -116,14 +118,13 @@ def bfs_levels(
         )
         if with_chain:
             level0 = level0.withColumn("path", F.array("id")).withColumn("chain", F.array("id"))
-        frontier = cut_lineage(level0.repartition(parts, "source", "id"))
+        frontier = cut_lineage(level0.repartition(parts, "source", "id").sortWithinPartitions("source", "id"))
         levels = [frontier]
-        visited = frontier.select("source", "id")
         depth = 0
         while True:
             if max_depth is not None and depth >= max_depth:
                 break
-            if stop_when is not None and stop_when.join(visited, ["source", "id"], "left_anti").isEmpty():
+            if stop_when is not None and stop_when.join(union_levels(levels), ["source", "id"], "left_anti").isEmpty():
                 break
             depth += 1
             if with_chain:
@@ -136,16 +137,19 @@ def bfs_levels(
                 )
             else:
                 cand = expand(frontier.select("source", "id"), graph).select("source", "id").distinct()
-            # the aggregate already hash-partitions candidates by (source, id)
-            fresh = cand.join(visited, ["source", "id"], "left_anti")
+            # candidates are hash-partitioned by (source, id) like every level,
+            # and each level is sorted within its partitions: the anti joins
+            # merge level by level and never re-sort what earlier rounds found
+            fresh = cand
+            for lv in levels:
+                fresh = fresh.join(lv.select("source", "id"), ["source", "id"], "left_anti")
             cols = ["source", "id", F.lit(depth).cast("bigint").alias("distance")]
             if with_chain:
                 cols += ["path", "chain"]
-            frontier = cut_lineage(fresh.select(*cols))
+            frontier = cut_lineage(fresh.select(*cols).sortWithinPartitions("source", "id"))
             if frontier.isEmpty():
                 break
             levels.append(frontier)
-            visited = visited.unionByName(frontier.select("source", "id"))
     graph.edges.unpersist()
     return levels
 
