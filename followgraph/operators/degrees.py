@@ -12,6 +12,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def endpoints(edges: DataFrame, side: str = "dst") -> DataFrame:
+    """``(id)``: one endpoint of every edge row, repeats kept."""
+    return edges.select(F.col(side).alias("id"))
+
+
+def reverse_edges(edges: DataFrame) -> DataFrame:
+    """The edge bag with every edge turned around."""
+    return edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+
+
 def follower_counts(edges: DataFrame) -> DataFrame:
     """``(id, followers)``: edge rows per followee; users without followers get no row."""
     return edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("followers"))

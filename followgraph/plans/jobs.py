@@ -171,6 +171,19 @@ def last_complete_round(spark: SparkSession, out: str) -> int | None:
     return max(rounds) if rounds else None
 
 
+def improved_count(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row ``improved``: users whose distance fell from ``before`` to ``after``.
+
+    Both are path states keyed by ``id``; a missing or null distance is infinite.
+    """
+    old = before.select("id", F.col("distance").alias("old"))
+    return after.join(old, "id", "left").agg(
+        F.count_if(F.col("distance").isNotNull() & (F.col("old").isNull() | (F.col("distance") < F.col("old")))).alias(
+            "improved"
+        )
+    )
+
+
 def shortest_paths_rounds(
     edges: DataFrame,
     source: int,

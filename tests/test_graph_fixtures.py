@@ -177,3 +177,9 @@ def test_read_edge_files(spark, tmp_path):
     adj.write_text("1\t3,2\n1\t2\n4\n5\t6,\n")
     got = {r.id: r.neighbors for r in formats.read_adjacency(spark, str(adj)).collect()}
     assert got == {1: [2, 2, 3]}
+
+
+def test_endpoints_and_reverse(spark):
+    e = edges(spark, X2)
+    assert sorted(r.id for r in degrees.endpoints(e).collect()) == sorted(b for _, b in X2)
+    assert sorted(tuple(r) for r in degrees.reverse_edges(e).collect()) == sorted((b, a) for a, b in X2)

@@ -51,3 +51,17 @@ def test_farthest_vertices_order(spark):
     assert sorted(text) == sorted(["5\t3", "4\t2", "2\t1", "3\t1", "1\t0"])
     assert [tuple(r) for r in ranked.collect()] == [(5, 3), (4, 2), (2, 1), (3, 1), (1, 0)]
     assert formats.read_path_state(spark, os.path.join(out, "run", "state", f"round={last}")).count() == 6
+
+
+def test_improved_count_between_written_rounds(spark):
+    out = tempfile.mkdtemp(prefix="improved-")
+    raw = raw_lines(spark)
+    jobs.shortest_paths_driver_job(raw, 1, os.path.join(out, "run"))
+    state = os.path.join(out, "run", "state")
+    counts = [
+        jobs.improved_count(
+            formats.read_path_state(spark, f"{state}/round={r - 1}"), formats.read_path_state(spark, f"{state}/round={r}")
+        ).collect()[0].improved
+        for r in range(1, 5)
+    ]
+    assert counts == [2, 1, 1, 0]
