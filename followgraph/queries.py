@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from followgraph.operators import degrees, events, walks
-from followgraph.operators.adjacency import adjacency_list
 from followgraph.plans import bfs, jobs, kmeans, pagerank, paths
 from followgraph.session import scratch_path
 from followgraph.sources import lines, tables
