@@ -92,6 +92,23 @@ def daily_churn(events: DataFrame) -> DataFrame:
     )
 
 
+def follower_growth_by_day(events: DataFrame) -> DataFrame:
+    """``(event_day, followee, follows, unfollows, net)`` per UTC day and followee.
+
+    Counts valid first arrivals by the day they happened; a celebrity followee
+    costs one partial count per task, not a skewed shuffle.
+    """
+    v = valid_events(events)
+    return (
+        v.groupBy(utc_day(F.col("event_time")).alias("event_day"), "followee")
+        .agg(
+            F.count_if(F.col("action") == "follow").alias("follows"),
+            F.count_if(F.col("action") == "unfollow").alias("unfollows"),
+        )
+        .withColumn("net", F.col("follows") - F.col("unfollows"))
+    )
+
+
 def follow_state(
     snapshot_edges: DataFrame, events: DataFrame, as_of: _dt.datetime | None = None
 ) -> DataFrame:
@@ -196,3 +213,11 @@ FROM {VALID_EVENTS_SQL} v
 WHERE epoch_us(ingest_time) - epoch_us(event_time) <= 3600000000
 GROUP BY 1
 """
+
+FOLLOWER_GROWTH_BY_DAY_SQL = f"""
+SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS event_day, followee,
+       count(*) FILTER (WHERE action = 'follow') AS follows,
+       count(*) FILTER (WHERE action = 'unfollow') AS unfollows,
+       count(*) FILTER (WHERE action = 'follow') - count(*) FILTER (WHERE action = 'unfollow') AS net
+FROM {VALID_EVENTS_SQL} v GROUP BY 1, 2
+"""

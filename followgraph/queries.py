@@ -355,3 +355,7 @@ def late_follow_events(spark, root) -> DataFrame:
 
 def daily_follow_churn(spark, root) -> DataFrame:
     return events.daily_churn(tables.follow_events(spark, root))
+
+
+def follower_growth_by_day(spark, root) -> DataFrame:
+    return events.follower_growth_by_day(tables.follow_events(spark, root))
