@@ -32,11 +32,10 @@ def hot_keys(df: DataFrame, key: str, partitions: int | None = None) -> DataFram
     """
     parts = partitions or shuffle_partitions(df.sparkSession)
     counts = df.groupBy(F.col(key).alias(key)).agg(F.count(F.lit(1)).alias("__n"))
-    total = df.agg(F.count(F.lit(1)).alias("__total"))
-    per_task = F.greatest(F.lit(1.0), F.col("__total") / F.lit(parts))
+    total = df.agg(F.count(F.lit(1))).scalar()
+    per_task = F.greatest(F.lit(1.0), total / F.lit(parts))
     return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("__n") * F.lit(4 * parts) > F.col("__total"))
+        counts.where(F.col("__n") * F.lit(4 * parts) > total)
         .select(
             F.col(key),
             F.least(F.lit(MAX_BUCKETS), F.ceil(F.col("__n") / per_task).cast("int")).alias(

@@ -45,15 +45,15 @@ def top_followed(edges: DataFrame, n: int = 100) -> DataFrame:
     """
     counts = follower_counts(edges)
     top = counts.orderBy(F.desc("followers"), F.asc("id")).limit(n)
-    total = edges.agg(F.count(F.lit(1)).alias("__edges"))
+    total = edges.agg(F.count(F.lit(1))).scalar()
     ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.desc("followers"), F.asc("id")))
     )
-    return ranked.crossJoin(F.broadcast(total)).select(
+    return ranked.select(
         F.col("rank").cast("int").alias("rank"),
         "id",
         "followers",
-        (F.col("followers") / F.col("__edges")).alias("share"),
+        (F.col("followers") / total).alias("share"),
     )
 
 
@@ -126,20 +126,21 @@ def graph_summary(follows_df: DataFrame) -> DataFrame:
     ``total_rows``, ``null_followee``, ``edges``, ``distinct_edges``,
     ``self_follows``, ``vertices``, ``no_out_edge``, ``no_followers`` and
     ``max_followers``. In- and out-degree tables are aggregated by user and
-    joined once (full outer) to classify every vertex.
+    joined once (full outer) to classify every vertex; the row-level counts
+    and the distinct-pair count enter as scalar subqueries.
     """
     rows = follows_df.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_if(F.col("followee").isNull()).alias("null_followee"),
-        F.count(F.col("followee")).alias("edges"),
-        F.count_if(F.col("follower") == F.col("followee")).alias("self_follows"),
-    )
+        F.struct(
+            F.count(F.lit(1)).alias("total_rows"),
+            F.count_if(F.col("followee").isNull()).alias("null_followee"),
+            F.count(F.col("followee")).alias("edges"),
+            F.count_if(F.col("follower") == F.col("followee")).alias("self_follows"),
+        )
+    ).scalar()
     e = follows_df.where(F.col("followee").isNotNull()).select(
         F.col("follower").alias("src"), F.col("followee").alias("dst")
     )
-    pairs = e.groupBy("src", "dst").agg(F.lit(1).alias("one")).agg(
-        F.count(F.lit(1)).alias("distinct_edges")
-    )
+    pairs = e.groupBy("src", "dst").agg(F.lit(1).alias("one")).agg(F.count(F.lit(1))).scalar()
     outd = following_counts(e).withColumnRenamed("following", "out_deg")
     ind = follower_counts(e).withColumnRenamed("followers", "in_deg")
     verts = outd.join(ind, "id", "full_outer").agg(
@@ -148,12 +149,12 @@ def graph_summary(follows_df: DataFrame) -> DataFrame:
         F.count_if(F.col("in_deg").isNull()).alias("no_followers"),
         F.max("in_deg").alias("max_followers"),
     )
-    return rows.crossJoin(pairs).crossJoin(verts).select(
-        F.col("total_rows").cast("bigint"),
-        F.col("null_followee").cast("bigint"),
-        F.col("edges").cast("bigint"),
-        F.col("distinct_edges").cast("bigint"),
-        F.col("self_follows").cast("bigint"),
+    return verts.select(
+        rows.getField("total_rows").cast("bigint").alias("total_rows"),
+        rows.getField("null_followee").cast("bigint").alias("null_followee"),
+        rows.getField("edges").cast("bigint").alias("edges"),
+        pairs.cast("bigint").alias("distinct_edges"),
+        rows.getField("self_follows").cast("bigint").alias("self_follows"),
         F.col("vertices").cast("bigint"),
         F.col("no_out_edge").cast("bigint"),
         F.col("no_followers").cast("bigint"),

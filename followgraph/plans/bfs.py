@@ -202,8 +202,8 @@ def estimate_diameter(edges: DataFrame, k: int = 4, seed: int | None = None) ->
     """``(source, eccentricity, diameter_lower_bound)`` from ``k`` sampled sources."""
     srcs = sample_sources(edges, k, seed).select("source")
     ecc = source_eccentricity(bfs_distances(edges, srcs)).select("source", "eccentricity")
-    bound = ecc.agg(F.max("eccentricity").alias("diameter_lower_bound"))
-    return ecc.crossJoin(F.broadcast(bound))
+    bound = ecc.agg(F.max("eccentricity")).scalar()
+    return ecc.withColumn("diameter_lower_bound", bound)
 
 
 def round_progress(distances: DataFrame) -> DataFrame:
