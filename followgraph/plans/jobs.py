@@ -67,7 +67,11 @@ def max_followers_job(tally: DataFrame, out: str) -> DataFrame:
 
 
 def ingest_edge_lines_job(raw: DataFrame, out: str) -> DataFrame:
-    """Typed edges to ``<out>/edges``, rejects to ``<out>/quarantine``; logs the counts."""
+    """Typed edges to ``<out>/edges``, rejects to ``<out>/quarantine``.
+
+    The per-file counts of edge, skipped and quarantined lines go to
+    ``<out>/report`` and the totals to the log.
+    """
     spark = raw.sparkSession
     classified = cut_lineage(lines.classify_edge_lines(raw))
     classified.where(F.col("kind") == lines.EDGE).select("file_name", "line_no", "follower", "followee").write.mode(
@@ -77,8 +81,15 @@ def ingest_edge_lines_job(raw: DataFrame, out: str) -> DataFrame:
         classified.where(F.col("kind") == lines.QUARANTINED).select("file_name", "line_no", "line", "reason"),
         f"{out}/quarantine",
     )
-    counts = {r.kind: r["count"] for r in classified.groupBy("kind").count().collect()}
-    log.info("edge lines: %s", counts)
+    report = classified.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("kind") == lines.EDGE).alias("edges"),
+        F.count_if(F.col("kind") == lines.SKIPPED).alias("skipped"),
+        F.count_if(F.col("kind") == lines.QUARANTINED).alias("quarantined"),
+    )
+    report.write.mode(formats.ERROR_IF_EXISTS).parquet(f"{out}/report")
+    totals = spark.read.parquet(f"{out}/report").agg(*[F.sum(c).alias(c) for c in ("edges", "skipped", "quarantined")])
+    log.info("edge lines: %s", totals.collect()[0].asDict())
     return spark.read.parquet(f"{out}/edges")
 
 

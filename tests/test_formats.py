@@ -94,3 +94,17 @@ def test_kmeans_resume_redoes_incomplete_round(spark):
     resumed = jobs.kmeans_resume(pts, [1, 2, 50], out).rows()
     assert resumed == full[len(full) - len(resumed):]
     assert resumed[0][0] == 4
+
+
+def test_ingest_job_writes_edges_quarantine_and_report(spark):
+    # made-up delivered file with a header, a blank line and two malformed lines
+    raw = spark.createDataFrame(
+        [("e.csv", i + 1, t) for i, t in enumerate(["follower,followee", "1,2", "", "x,3", "4,5,6", "7,8"])],
+        "file_name string, line_no bigint, line string",
+    )
+    out = fresh("ingest")
+    edges = jobs.ingest_edge_lines_job(raw, out)
+    assert sorted((r.line_no, r.follower, r.followee) for r in edges.collect()) == [(2, 1, 2), (6, 7, 8)]
+    assert spark.read.parquet(os.path.join(out, "quarantine")).count() == 2
+    report = spark.read.parquet(os.path.join(out, "report")).collect()[0]
+    assert (report.lines, report.edges, report.skipped, report.quarantined) == (6, 2, 2, 2)
