@@ -34,50 +34,62 @@ def _edges(spark, root):
 # ------------------------------------------------------------------ degrees
 
 def follower_count_job(spark, root, out=None) -> DataFrame:
+    """Followers per user (edge rows per followee), written as headerless ``id,followers`` CSV."""
     return jobs.follower_count_job(_edges(spark, root), _out(spark, out, "follower-counts"), "csv")
 
 
 def follower_count_tuple_job(spark, root, out=None) -> DataFrame:
+    """Followers per user, written as ``(id,followers)`` text lines."""
     return jobs.follower_count_job(_edges(spark, root), _out(spark, out, "follower-tuples"), "tuples")
 
 
 def follower_count_tsv_job(spark, root, out=None) -> DataFrame:
+    """Followers per user, written as ``id<TAB>followers`` lines for the maximum and clustering jobs."""
     return jobs.follower_count_job(_edges(spark, root), _out(spark, out, "follower-tsv"), "tsv")
 
 
 def max_followers_job(spark, root, out=None) -> DataFrame:
+    """Largest count among valid count-file lines, written as one ``<TAB><max>`` line; bad lines quarantined."""
     return jobs.max_followers_job(tables.tally_lines(spark, root), _out(spark, out, "max-followers"))
 
 
 def max_follower_count(spark, root) -> DataFrame:
+    """Largest follower count of any user, straight from the edge bag (one row, null without edges)."""
     return degrees.max_followers(degrees.follower_counts(_edges(spark, root)))
 
 
 def following_counts(spark, root) -> DataFrame:
+    """Users followed per user (out-degree over edge rows)."""
     return degrees.following_counts(_edges(spark, root))
 
 
 def top_followed_users(spark, root, n: int = 100) -> DataFrame:
+    """The ``n`` most followed users with their counts and share of all edges, ties to the smaller id."""
     return degrees.top_followed(_edges(spark, root), n)
 
 
 def follower_count_histogram(spark, root) -> DataFrame:
+    """How many users have each follower count."""
     return degrees.follower_count_histogram(_edges(spark, root))
 
 
 def vertices_without_followers(spark, root) -> DataFrame:
+    """Users who follow someone but whom nobody follows."""
     return degrees.vertices_without_followers(_edges(spark, root))
 
 
 def vertices_without_following(spark, root) -> DataFrame:
+    """Users who are followed but follow nobody (dangling vertices)."""
     return degrees.vertices_without_following(_edges(spark, root))
 
 
 def mutual_follow_pairs(spark, root) -> DataFrame:
+    """Unordered pairs of distinct users who follow each other."""
     return degrees.mutual_pairs(_edges(spark, root))
 
 
 def duplicate_edge_report(spark, root) -> DataFrame:
+    """Follow pairs present in more than one row, with their multiplicity."""
     return degrees.duplicate_edges(_edges(spark, root))
 
 
@@ -91,40 +103,49 @@ def distinct_follow_edges(spark, root, out=None) -> DataFrame:
 
 
 def graph_summary(spark, root) -> DataFrame:
+    """One profiling row of the edge bag: sizes, repeats, self-follows, unusable rows, degree extremes."""
     return degrees.graph_summary(tables.follows(spark, root))
 
 
 # ------------------------------------------------------------------ raw files
 
 def ingest_edge_lines(spark, root, out=None) -> DataFrame:
+    """Parse raw edge lines into typed edges; quarantine malformed lines and report counts per file."""
     return jobs.ingest_edge_lines_job(tables.follow_lines(spark, root), _out(spark, out, "edge-ingest"))
 
 
 def quarantined_edge_lines(spark, root) -> DataFrame:
+    """Raw edge lines the parser rejects, as stored, with a short reason."""
     return lines.quarantined_edge_lines(tables.follow_lines(spark, root))
 
 
 def read_edges_failfast(spark, root) -> DataFrame:
+    """Every edge when all raw lines are valid; raises on the first malformed line."""
     return lines.read_edges_strict(tables.follow_lines(spark, root))
 
 
 def edge_file_validation_report(spark, root) -> DataFrame:
+    """Per raw edge file: lines, edges, skipped and quarantined lines."""
     return lines.edge_file_report(tables.follow_lines(spark, root))
 
 
 def ingest_tally_lines(spark, root, out=None) -> DataFrame:
+    """Parse raw count lines into ``(id, value)`` points; quarantine malformed lines."""
     return jobs.ingest_tally_lines_job(tables.tally_lines(spark, root), _out(spark, out, "tally-ingest"))
 
 
 def ingest_adjacency_lines(spark, root, out=None) -> DataFrame:
+    """Parse raw adjacency lines into one sorted out-list per vertex; quarantine malformed lines."""
     return jobs.ingest_adjacency_lines_job(tables.adjacency_lines(spark, root), _out(spark, out, "adjacency-ingest"))
 
 
 def adjacency_edges(spark, root) -> DataFrame:
+    """One edge per listed neighbour of every valid adjacency line."""
     return lines.adjacency_edges(tables.adjacency_lines(spark, root))
 
 
 def follower_count_from_files_job(spark, root, out=None) -> DataFrame:
+    """Followers per user counted straight from validated raw edge lines, written as CSV."""
     return jobs.follower_count_from_files_job(tables.follow_lines(spark, root), _out(spark, out, "file-counts"))
 
 
@@ -147,34 +168,42 @@ def reconcile_tally_counts(spark, root) -> DataFrame:
 # ------------------------------------------------------------------ walks and triangles
 
 def filter_max_id_job(spark, root, out=None, max_id: int = DEFAULT_CAP) -> DataFrame:
+    """Edges with both ids below a cap, written as headerless CSV."""
     return jobs.filter_max_id_job(_edges(spark, root), _out(spark, out, "capped-edges"), max_id)
 
 
 def two_hop_walks(spark, root, strategy: str = "auto") -> DataFrame:
+    """Every two-step walk ``a→b→c`` with its middle user; repeats multiply, round trips included."""
     return walks.two_hop_walks(_edges(spark, root), strategy)
 
 
 def two_hop_count(spark, root) -> DataFrame:
+    """Number of two-step walks, with and without round trips, from degrees alone."""
     return walks.two_hop_count(_edges(spark, root))
 
 
 def two_hop_load_by_vertex(spark, root) -> DataFrame:
+    """Per user: in-degree, out-degree and the two-step walks through it (join hot spots)."""
     return walks.two_hop_load(_edges(spark, root))
 
 
 def two_hop_endpoints_job(spark, root, out=None, max_id: int = DEFAULT_CAP) -> DataFrame:
+    """Endpoints of capped two-step walks that do not return, written as TSV with their total."""
     return jobs.two_hop_endpoints_job(_edges(spark, root), _out(spark, out, "two-hop"), max_id)
 
 
 def triangle_count(spark, root, strategy: str = "auto") -> DataFrame:
+    """Closed three-step walks of the whole graph and ``triangles = walks div 3``."""
     return walks.triangle_count(_edges(spark, root), strategy)
 
 
 def triangle_count_semi(spark, root, strategy: str = "auto") -> DataFrame:
+    """Closed walks where a closing pair counts once however often it repeats."""
     return walks.triangle_count_semi(_edges(spark, root), strategy)
 
 
 def triangles_per_vertex(spark, root) -> DataFrame:
+    """Closed three-step walks starting and ending at each user."""
     return walks.closed_walks_per_vertex(_edges(spark, root))
 
 
@@ -185,14 +214,17 @@ def capped_triangle_count_job(
 
 
 def triangle_count_semi_job(spark, root, max_id: int = DEFAULT_CAP, strategy: str = "auto") -> DataFrame:
+    """Semi-closed walks of the subgraph strictly below an id cap."""
     return walks.triangle_count_semi(walks.filter_max_id(_edges(spark, root), max_id, False), strategy)
 
 
 def capped_closed_walks_by_cap(spark, root, caps: list[int] | None = None) -> DataFrame:
+    """Closed walks for each of several id caps, in one pass."""
     return walks.closed_walks_by_cap(_edges(spark, root), caps or DEFAULT_CAPS)
 
 
 def friends_of_friends_suggestions(spark, root, n: int = 5) -> DataFrame:
+    """Up to ``n`` accounts per user, followed by its followees but not by it, best first."""
     return walks.friends_of_friends(_edges(spark, root), n)
 
 
@@ -203,43 +235,52 @@ def _sources(spark, root) -> DataFrame:
 
 
 def bfs_distances(spark, root) -> DataFrame:
+    """Shortest follow distance from each listed source to every user it reaches."""
     return bfs.bfs_distances(_edges(spark, root), _sources(spark, root))
 
 
 def source_eccentricity(spark, root) -> DataFrame:
+    """Per listed source: users reached and the largest distance."""
     return bfs.source_eccentricity(bfs_distances(spark, root))
 
 
 def distance_histogram(spark, root) -> DataFrame:
+    """Per listed source: users at each follow distance."""
     return bfs.distance_histogram(bfs_distances(spark, root))
 
 
 def shortest_paths_from_source(spark, root, source: int | None = None) -> DataFrame:
+    """Distance, out-list and one canonical shortest path for every user with an out-edge or reached."""
     s = tables.sample_source(spark, root) if source is None else source
     return paths.shortest_paths_from_source(_edges(spark, root), s)
 
 
 def follow_path_between(spark, root, source: int | None = None, target: int | None = None) -> DataFrame:
+    """The shortest follow chain from one user to another, with the canonical tie rule."""
     s = tables.sample_source(spark, root, "min") if source is None else source
     t = tables.sample_source(spark, root, "max") if target is None else target
     return paths.follow_path_between(_edges(spark, root), s, t)
 
 
 def sample_bfs_sources(spark, root, k: int = 8, seed: int | None = None) -> DataFrame:
+    """``k`` users with out-edges in seeded MD5 order."""
     return bfs.sample_sources(_edges(spark, root), k, seed)
 
 
 def shortest_path_round_progress(spark, root, source: int | None = None) -> DataFrame:
+    """Users newly reached in each round of a single-source search, ending with a zero round."""
     s = tables.sample_source(spark, root) if source is None else source
     src = spark.range(1).select(F.lit(s).cast("bigint").alias("source"))
     return bfs.round_progress(bfs.bfs_distances(_edges(spark, root), src))
 
 
 def diameter_sample_job(spark, root, k: int = 4, seed: int | None = None) -> DataFrame:
+    """Eccentricities of ``k`` sampled sources and their maximum, a diameter lower bound."""
     return bfs.estimate_diameter(_edges(spark, root), k, seed)
 
 
 def adjacency_export_job(spark, root, out=None) -> DataFrame:
+    """One sorted out-list per follower, written as ``id<TAB>n1,n2,...`` text."""
     return jobs.adjacency_export_job(_edges(spark, root), _out(spark, out, "adjacency"))
 
 
@@ -259,6 +300,7 @@ def default_adjacency_source(spark, root) -> int:
 
 
 def shortest_paths_driver_job(spark, root, source: int | None = None, out=None) -> DataFrame:
+    """Round-by-round shortest paths over adjacency files, writing each round's state text."""
     s = default_adjacency_source(spark, root) if source is None else source
     return jobs.shortest_paths_driver_job(tables.adjacency_lines(spark, root), s, _out(spark, out, "paths"))
 
@@ -275,14 +317,17 @@ def farthest_vertices_job(spark, root, source: int | None = None, out=None) -> D
 # ------------------------------------------------------------------ PageRank
 
 def pagerank_follows(spark, root, iterations: int = 10) -> DataFrame:
+    """PageRank of every user after ten undamped rounds with dangling rank shared evenly."""
     return pagerank.pagerank(_edges(spark, root), iterations).ranks
 
 
 def top_pagerank(spark, root, n: int = 101) -> DataFrame:
+    """The ``n`` highest-ranked users, ties to the larger id."""
     return pagerank.top_ranks(pagerank_follows(spark, root), n)
 
 
 def pagerank_round_mass(spark, root, iterations: int = 10) -> DataFrame:
+    """Total rank after each PageRank round (stays 1)."""
     return pagerank.pagerank(_edges(spark, root), iterations).mass()
 
 
@@ -293,16 +338,19 @@ def _counts(spark, root) -> DataFrame:
 
 
 def kmeans_follower_counts(spark, root, seed_set: str = "dup3") -> DataFrame:
+    """Eleven k-means rounds over follower counts from a named seed set."""
     seeds = tables.kmeans_seeds(spark, root, seed_set)
     return kmeans.kmeans_1d(_counts(spark, root), seeds, column="followers").to_df(spark)
 
 
 def kmeans_early_stop(spark, root, seed_set: str = "fine6", tol: float = 0.1) -> DataFrame:
+    """Follower-count k-means that stops once no centre moves more than ``tol``."""
     seeds = tables.kmeans_seeds(spark, root, seed_set)
     return kmeans.kmeans_1d(_counts(spark, root), seeds, column="followers", tol=tol).to_df(spark)
 
 
 def assign_follower_clusters(spark, root, seed_set: str = "fine6") -> DataFrame:
+    """Each followed user with its count and the nearest final k-means centre."""
     counts = _counts(spark, root)
     seeds = tables.kmeans_seeds(spark, root, seed_set)
     final = kmeans.kmeans_1d(counts, seeds, column="followers").final_centres()
@@ -336,26 +384,32 @@ def kmeans_followers_job(spark, root, seed_set: str = "spread4", out=None) -> Da
 # ------------------------------------------------------------------ events
 
 def apply_follow_events(spark, root) -> DataFrame:
+    """Follow pairs after applying every valid event to the snapshot (latest event decides)."""
     return events.follow_state(_edges(spark, root), tables.follow_events(spark, root))
 
 
 def follow_state_as_of(spark, root, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Follow pairs as they stood at instant ``as_of``."""
     return events.follow_state(_edges(spark, root), tables.follow_events(spark, root), as_of)
 
 
 def dedup_follow_events(spark, root, out=None) -> DataFrame:
+    """Write the exactly-once event log (earliest arrival per event id) and return it."""
     target = _out(spark, out, "events-once")
     events.dedup_events(tables.follow_events(spark, root)).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
 def late_follow_events(spark, root) -> DataFrame:
+    """Events whose first arrival came more than an hour after they happened."""
     return events.late_events(tables.follow_events(spark, root))
 
 
 def daily_follow_churn(spark, root) -> DataFrame:
+    """Per UTC day: valid follows, unfollows and active users."""
     return events.daily_churn(tables.follow_events(spark, root))
 
 
 def follower_growth_by_day(spark, root) -> DataFrame:
+    """Per UTC day and followee: valid follows, unfollows and their net."""
     return events.follower_growth_by_day(tables.follow_events(spark, root))
