@@ -210,6 +210,7 @@ def triangles_per_vertex(spark, root) -> DataFrame:
 def capped_triangle_count_job(
     spark, root, max_id: int = DEFAULT_CAP, inclusive: bool = True, strategy: str = "auto"
 ) -> DataFrame:
+    """Closed walks of the subgraph within an id cap (inclusive by default); any join strategy."""
     return walks.triangle_count(walks.filter_max_id(_edges(spark, root), max_id, inclusive), strategy)
 
 
