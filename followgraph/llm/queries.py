@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from followgraph.llm import bpe, exact_dedup, langid, mixing, quality, simhash, unit_dedup, warc
+from followgraph.llm import bpe, exact_dedup, langid, line_dedup, mixing, quality, simhash, unit_dedup, warc
 from followgraph.session import scratch_path
 from followgraph.sources.tables import read_table
 
@@ -59,6 +59,11 @@ def quality_ledger(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """For each document, the lines that an earlier line makes redundant, up to small edits."""
+    return line_dedup.repeated_lines(read_table(spark, root, "documents"))
+
+
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every passage that an earlier document has already, as a span of the original text."""
     return unit_dedup.repeated_spans(read_table(spark, root, "documents"))
