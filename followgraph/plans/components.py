@@ -33,10 +33,8 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     own, edges with a null end are ignored. Ids may be of any orderable type.
     """
     pairs = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).dropna()
-    loops = pairs.where("a = b").select("a", "b")
-    stars = cut_lineage(
-        pairs.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    )
+    pairs = cut_lineage(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    loops, stars = pairs.where("a = b"), pairs.where("a <> b")
     state = _state(stars)
     while state[0]:
         stars = cut_lineage(_small_star(_large_star(stars)))
