@@ -35,14 +35,29 @@ from followgraph.llm.text import SPACES, whole
 from followgraph.plans.components import connected_components
 
 
+def same_start(a: str, b: str) -> int:
+    """How many characters two strings have in common at their start."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
 def within(a: str, b: str, edits: int) -> bool:
     """Whether two strings are at most ``edits`` insertions, deletions or substitutions apart.
 
-    ``reach[d]`` has a bit for each diagonal of the band that ``d`` edits can
-    reach; the middle bit stands for equal positions in both strings.
+    What both have in common at the start needs no edit. ``reach[d]`` has a bit
+    for each diagonal of the band that ``d`` edits can reach; the middle bit
+    stands for equal positions in both strings.
     """
     if abs(len(a) - len(b)) > edits:
         return False
+    start = same_start(a, b)
+    a, b = a[start:], b[start:]
     band = (1 << 2 * edits + 1) - 1
     reach = [(1 << edits + d + 1) - (1 << edits) for d in range(edits + 1)]
     for i, char in enumerate(a):
