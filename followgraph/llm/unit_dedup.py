@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from followgraph.llm.storage import stored
 from followgraph.llm.text import columns_of
 
 #: What ends a unit; the end belongs to the unit, so units add up to the text.
@@ -83,7 +84,8 @@ def repeated_spans(docs: DataFrame, unit: str = "sentence", min_words: int = 15)
     found = units(docs, unit)
     place = F.struct("doc_id", "start")
     firsts = found.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    firsts = firsts.where("first <> last").drop("last")
+    # read back from files, the join's sides are its own, and Spark can split a very common unit
+    firsts = stored(firsts.where("first <> last").drop("last"), "first-places")
     repeats = found.join(firsts, ["h1", "h2"]).where(place != F.col("first"))
     repeats = repeats.select("doc_id", "start", "length", "words", F.col("first.doc_id").alias("first_doc_id")).distinct()
     in_text = Window.partitionBy("doc_id").orderBy("start")
