@@ -21,7 +21,6 @@ from followgraph.session import shuffle_partitions
 
 _SALT = "__salt"
 _BUCKETS = "__buckets"
-MAX_BUCKETS = 512
 
 
 def hot_keys(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
@@ -38,9 +37,7 @@ def hot_keys(df: DataFrame, key: str, partitions: int | None = None) -> DataFram
         counts.where(F.col("__n") * F.lit(4 * parts) > total)
         .select(
             F.col(key),
-            F.least(F.lit(MAX_BUCKETS), F.ceil(F.col("__n") / per_task).cast("int")).alias(
-                _BUCKETS
-            ),
+            F.ceil(F.col("__n") / per_task).cast("int").alias(_BUCKETS),
         )
         .where(F.col(_BUCKETS) > 1)
     )
@@ -53,14 +50,15 @@ def skew_join(
     small_key: str,
     how: str = "inner",
     hot: DataFrame | None = None,
+    hint: str | None = None,
 ) -> DataFrame:
     """Equi-join ``big.big_key = small.small_key`` with hot keys of ``big`` salted.
 
     ``big`` is the side whose keys may be heavy; rows of a hot key are spread by
     a deterministic hash of the whole row, so recomputing a lost task gives the
     same buckets. ``small`` rows of a hot key are copied once per bucket. Only
-    ``inner`` and ``left`` (keep unmatched ``big`` rows) are supported. The
-    result holds the columns of both sides (``small_key`` included).
+    ``inner`` and ``left`` (keep unmatched ``big`` rows) are supported. ``hint``
+    names the join that Spark should use, such as ``merge``. The result holds the columns of both sides (``small_key`` included).
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_join supports inner and left joins")
@@ -92,5 +90,7 @@ def skew_join(
         .drop("__hot_key", _BUCKETS)
         .withColumnRenamed(_SALT, "__salt_r")
     )
+    if hint:
+        salted_small = salted_small.hint(hint)
     cond: Column = (F.col(big_key) == F.col(small_key)) & (F.col(_SALT) == F.col("__salt_r"))
     return salted_big.join(salted_small, cond, how).drop(_SALT, "__salt_r")
