@@ -226,3 +226,35 @@ SELECT (SELECT count(*) FROM follows) AS total_rows,
        (SELECT count(*) FROM v WHERE i_n IS NULL) AS no_followers,
        (SELECT max(n) FROM i) AS max_followers
 """
+
+
+def reciprocity(edges: DataFrame) -> DataFrame:
+    """``(id, following, followed_back, share)`` for every user who follows another one.
+
+    Both directions of a pair meet in one aggregate over the unordered pair, so
+    no join is needed and repeated rows count once.
+    """
+    pair = [F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high")]
+    pairs = edges.where("src <> dst").groupBy(*pair).agg(
+        F.max(F.col("src") < F.col("dst")).alias("up"), F.max(F.col("src") > F.col("dst")).alias("down")
+    )
+    back = (F.col("up") & F.col("down")).cast("bigint")
+    ends = F.array(
+        F.when(F.col("up"), F.struct(F.col("low").alias("id"), back.alias("back"))),
+        F.when(F.col("down"), F.struct(F.col("high").alias("id"), back.alias("back"))),
+    )
+    sides = pairs.select(F.explode(F.array_compact(ends)).alias("side"))
+    return sides.groupBy("side.id").agg(
+        F.count(F.lit(1)).alias("following"),
+        F.sum("side.back").alias("followed_back"),
+        F.avg("side.back").alias("share"),
+    )
+
+
+RECIPROCITY_BY_USER_SQL = """
+WITH e AS (SELECT DISTINCT follower, followee FROM follows WHERE followee IS NOT NULL AND follower <> followee)
+SELECT a.follower AS id, count(*) AS following, count(b.follower) AS followed_back,
+       count(b.follower)::DOUBLE / count(*) AS share
+FROM e a LEFT JOIN e b ON b.follower = a.followee AND b.followee = a.follower
+GROUP BY a.follower
+"""

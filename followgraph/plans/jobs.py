@@ -41,8 +41,12 @@ def follower_count_job(edges: DataFrame, out: str, layout: str = "csv") -> DataF
     raise ValueError(f"unknown layout {layout!r}")
 
 
-def write_quarantine(bad: DataFrame, out: str) -> None:
-    bad.write.mode(formats.ERROR_IF_EXISTS).parquet(out)
+def write_quarantine(bad: DataFrame, out: str, resumed: bool = False) -> None:
+    """Write the rejected lines; a resumed job keeps what an earlier run has committed."""
+    spark = bad.sparkSession
+    if resumed and formats.committed_folder(spark, out):
+        return
+    bad.write.mode(formats.ERROR_IF_EXISTS).parquet(formats.free_folder(spark, out) if resumed else out)
 
 
 def max_followers_job(tally: DataFrame, out: str) -> DataFrame:
@@ -175,10 +179,9 @@ def last_complete_round(spark: SparkSession, out: str) -> int | None:
     """The highest ``round=<r>`` folder under ``out`` whose write was committed."""
     rounds = []
     for name in formats.list_children(spark, out):
-        if name.startswith("round=") and name[6:].isdigit():
-            r = int(name[6:])
-            if formats.is_complete(spark, _round_folder(out, r)):
-                rounds.append(r)
+        number = name.removeprefix("round=").split(".")[0]
+        if name.startswith("round=") and number.isdigit() and formats.is_complete(spark, f"{out}/{name}"):
+            rounds.append(int(number))
     return max(rounds) if rounds else None
 
 
@@ -217,7 +220,7 @@ def shortest_paths_rounds(
         tree = src.select("id", F.lit(0).cast("bigint").alias("distance"), F.array("id").alias("path"))
         state = adj.join(tree, "id", "full_outer").select("id", "neighbors", "distance", "path")
         state = cut_lineage(state)
-        formats.write_path_state(state, _round_folder(out, 0))
+        formats.write_path_state(state, formats.free_folder(spark, _round_folder(out, 0)))
     else:
         state = cut_lineage(start_state)
     improved: list[int] = []
@@ -253,13 +256,15 @@ def shortest_paths_rounds(
             )
         )
         state = cut_lineage(merged)
-        formats.write_path_state(state, _round_folder(out, r))
+        formats.write_path_state(state, formats.free_folder(spark, _round_folder(out, r)))
         if n_new == 0:
             break
     return state, improved
 
 
-def shortest_paths_driver_job(raw_adjacency: DataFrame, source: int, out: str, max_rounds: int | None = None) -> DataFrame:
+def shortest_paths_driver_job(
+    raw_adjacency: DataFrame, source: int, out: str, max_rounds: int | None = None, resumed: bool = False
+) -> DataFrame:
     """Shortest paths over adjacency files, one written state folder per round.
 
     Malformed adjacency lines go to ``<out>/quarantine``; states to
@@ -270,6 +275,7 @@ def shortest_paths_driver_job(raw_adjacency: DataFrame, source: int, out: str, m
     write_quarantine(
         classified.where(F.col("kind") == lines.QUARANTINED).select("file_name", "line_no", "line", "reason"),
         f"{out}/quarantine",
+        resumed=resumed,
     )
     edges = classified.where(F.col("kind") == lines.EDGE).select(F.col("id").alias("src"), F.explode("ids").alias("dst"))
     state, improved = shortest_paths_rounds(edges, source, f"{out}/state", max_rounds=max_rounds)
@@ -277,7 +283,7 @@ def shortest_paths_driver_job(raw_adjacency: DataFrame, source: int, out: str, m
         "append"
     ).parquet(f"{out}/progress")
     last = last_complete_round(spark, f"{out}/state")
-    return formats.read_path_state(spark, _round_folder(f"{out}/state", last))
+    return formats.read_path_state(spark, formats.committed_folder(spark, _round_folder(f"{out}/state", last)))
 
 
 def shortest_paths_resume_job(raw_adjacency: DataFrame, source: int, out: str) -> DataFrame:
@@ -285,23 +291,25 @@ def shortest_paths_resume_job(raw_adjacency: DataFrame, source: int, out: str) -
     spark = raw_adjacency.sparkSession
     last = last_complete_round(spark, f"{out}/state")
     if last is None:
-        return shortest_paths_driver_job(raw_adjacency, source, out)
+        return shortest_paths_driver_job(raw_adjacency, source, out, resumed=True)
     edges = lines.adjacency_edges(raw_adjacency)
-    start = formats.read_path_state(spark, _round_folder(f"{out}/state", last))
+    start = formats.read_path_state(spark, formats.committed_folder(spark, _round_folder(f"{out}/state", last)))
     state, improved = shortest_paths_rounds(edges, source, f"{out}/state", start_state=start, start_round=last)
     spark.createDataFrame(list(enumerate(improved, start=last + 1)), "round int, improved bigint").coalesce(1).write.mode(
         "append"
     ).parquet(f"{out}/progress")
     final = last_complete_round(spark, f"{out}/state")
-    return formats.read_path_state(spark, _round_folder(f"{out}/state", final))
+    return formats.read_path_state(spark, formats.committed_folder(spark, _round_folder(f"{out}/state", final)))
 
 
 def farthest_vertices_job(state_path: str, out: str, spark: SparkSession) -> DataFrame:
     """Reached vertices of a written state, farthest first, written as ``id<TAB>distance``."""
     state = formats.read_path_state(spark, state_path)
-    ranked = state.where(F.col("distance").isNotNull()).select("id", "distance").orderBy(F.desc("distance"), F.asc("id"))
+    farthest_first = (F.desc("distance"), F.asc("id"))
+    ranked = state.where(F.col("distance").isNotNull()).select("id", "distance").orderBy(*farthest_first)
     formats.write_key_values(ranked, out)
-    return spark.read.schema("id bigint, distance bigint").option("sep", "\t").csv(out)
+    written = spark.read.schema("id bigint, distance bigint").option("sep", "\t").csv(out)
+    return written.orderBy(*farthest_first)  # files are read back in any order
 
 
 # ------------------------------------------------------------ k-means with written rounds
@@ -311,12 +319,23 @@ def _centre_folder(out: str, it: int) -> str:
     return f"{out.rstrip('/')}/iteration={it}"
 
 
+def _summary_folder(out: str, it: int) -> str:
+    return f"{out.rstrip('/')}/summary={it}"
+
+
 def kmeans_written(points: DataFrame, centres: list[float], out: str, iterations: int = 11, column: str = "value", start_iteration: int = 0) -> km.KMeansRun:
-    """k-means rounds, each round's centres written to ``<out>/iteration=<i>``."""
+    """k-means rounds, each round's centres written to ``<out>/iteration=<i>``.
+
+    ``<out>/summary=<i>`` is written before and has the clusters' sizes and the
+    round's error, so a committed round can always be reported in full.
+    """
     spark = points.sparkSession
 
     def persist(rnd: km.KMeansRound) -> None:
-        formats.write_centres(spark, [c for c, _ in rnd.clusters], _centre_folder(out, rnd.iteration), mode="overwrite")
+        summary = km.KMeansRun([rnd]).to_df(spark).coalesce(1)
+        summary.write.parquet(formats.free_folder(spark, _summary_folder(out, rnd.iteration)))
+        place = formats.free_folder(spark, _centre_folder(out, rnd.iteration))
+        formats.write_centres(spark, [c for c, _ in rnd.clusters], place)
 
     return km.kmeans_1d(points, centres, iterations=iterations, column=column, start_iteration=start_iteration, on_round=persist)
 
@@ -324,22 +343,34 @@ def kmeans_written(points: DataFrame, centres: list[float], out: str, iterations
 def last_complete_iteration(spark: SparkSession, out: str) -> int | None:
     its = []
     for name in formats.list_children(spark, out):
-        if name.startswith("iteration=") and name[10:].isdigit():
-            i = int(name[10:])
-            if formats.is_complete(spark, _centre_folder(out, i)):
-                its.append(i)
+        number = name.removeprefix("iteration=").split(".")[0]
+        if name.startswith("iteration=") and number.isdigit() and formats.is_complete(spark, f"{out}/{name}"):
+            its.append(int(number))
     return max(its) if its else None
 
 
+def written_rounds(spark: SparkSession, out: str) -> km.KMeansRun:
+    """All committed rounds of a job, whichever of its runs wrote them."""
+    last = last_complete_iteration(spark, out)
+    run = km.KMeansRun()
+    for it in range(0 if last is None else last + 1):
+        summary = spark.read.parquet(formats.committed_folder(spark, _summary_folder(out, it)))
+        rows = summary.orderBy("centroid").collect()
+        run.rounds.append(km.KMeansRound(it, [(r.centroid, r.size) for r in rows], rows[0].sse if rows else 0.0))
+    return run
+
+
 def kmeans_resume(points: DataFrame, seeds: list[float], out: str, iterations: int = 11, column: str = "value") -> km.KMeansRun:
-    """Continue from the centres of the last committed round folder; redo the rest.
+    """Continue from the centres of the last committed round and return the rounds run now.
 
-    An incomplete folder (no commit marker) is rewritten. Without any committed
-    round the run starts from ``seeds``.
+    What a stopped run left of an uncommitted round stays beside its retry.
+    Without any committed round the run starts from ``seeds``.
     """
     spark = points.sparkSession
     last = last_complete_iteration(spark, out)
     if last is None:
         return kmeans_written(points, seeds, out, iterations, column)
-    centres = formats.read_centres(spark, _centre_folder(out, last))
+    if last + 1 >= iterations:
+        return km.KMeansRun()
+    centres = formats.read_centres(spark, formats.committed_folder(spark, _centre_folder(out, last)))
     return kmeans_written(points, centres, out, iterations, column, start_iteration=last + 1)

@@ -88,6 +88,11 @@ def mutual_follow_pairs(spark, root) -> DataFrame:
     return degrees.mutual_pairs(_edges(spark, root))
 
 
+def reciprocity_by_user(spark, root) -> DataFrame:
+    """For each user who follows others: how many of them follow back, and the share that is."""
+    return degrees.reciprocity(_edges(spark, root))
+
+
 def duplicate_edge_report(spark, root) -> DataFrame:
     """Follow pairs present in more than one row, with their multiplicity."""
     return degrees.duplicate_edges(_edges(spark, root))
@@ -374,12 +379,17 @@ def _tally_points(spark, root) -> DataFrame:
 
 
 def kmeans_followers_job(spark, root, seed_set: str = "spread4", out=None) -> DataFrame:
-    """k-means over valid tally values; rejects quarantined; each round's centres written."""
+    """k-means over valid tally values; rejects quarantined; each round's centres written.
+
+    Called again with the ``out`` of a stopped run, it goes on after the last
+    committed round and still returns all rounds.
+    """
     target = _out(spark, out, "kmeans")
     raw = tables.tally_lines(spark, root)
-    jobs.write_quarantine(lines.quarantined_tally_lines(raw), f"{target}/quarantine")
+    jobs.write_quarantine(lines.quarantined_tally_lines(raw), f"{target}/quarantine", resumed=True)
     seeds = tables.kmeans_seeds(spark, root, seed_set)
-    return jobs.kmeans_resume(_tally_points(spark, root), seeds, f"{target}/centres").to_df(spark)
+    jobs.kmeans_resume(_tally_points(spark, root), seeds, f"{target}/centres")
+    return jobs.written_rounds(spark, f"{target}/centres").to_df(spark)
 
 
 # ------------------------------------------------------------------ events

@@ -137,6 +137,22 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def committed_folder(spark: SparkSession, path: str) -> str | None:
+    """The committed output at ``path`` or at one of its retries, if there is any."""
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    tries = [c for c in list_children(spark, parent) if c == name or c.startswith(f"{name}.retry-")]
+    done = [f"{parent}/{c}" for c in sorted(tries) if is_complete(spark, f"{parent}/{c}")]
+    return done[0] if done else None
+
+
+def free_folder(spark: SparkSession, path: str) -> str:
+    """``path``, or its next retry if a stopped run has left something there."""
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    taken = set(list_children(spark, parent))
+    retries = (f"{name}.retry-{k}" for k in range(1, len(taken) + 2))
+    return f"{parent}/{name if name not in taken else next(r for r in retries if r not in taken)}"
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
     fs, p = _fs(spark, path)

@@ -7,6 +7,7 @@ import pytest
 
 from followgraph.operators.adjacency import adjacency_list
 from followgraph.plans import jobs
+from followgraph.plans.pagerank import top_ranks
 from followgraph.sources import formats, lines
 
 
@@ -96,6 +97,44 @@ def test_kmeans_resume_redoes_incomplete_round(spark):
     assert resumed[0][0] == 4
 
 
+def _half_written(spark, folder):
+    """What a stop inside a write leaves: part files without a commit marker."""
+    spark.range(3).selectExpr("cast(id as string) AS value").write.text(folder)
+    os.remove(os.path.join(folder, "_SUCCESS"))
+
+
+@pytest.mark.parametrize("stopped_after", [0, 1, 4, 11])
+def test_kmeans_rounds_survive_a_stop(spark, stopped_after):
+    pts = spark.createDataFrame([(float(v),) for v in [1, 2, 3, 10, 11, 12, 40]], "value double")
+    out = fresh("centres")
+    if stopped_after:
+        jobs.kmeans_written(pts, [1, 2, 50], out, iterations=stopped_after)
+    _half_written(spark, f"{out}/iteration={stopped_after}")
+    _half_written(spark, f"{out}/summary={stopped_after}")
+    jobs.kmeans_resume(pts, [1, 2, 50], out)
+    whole = jobs.kmeans_written(pts, [1, 2, 50], fresh("centres"))
+    assert jobs.written_rounds(spark, out).rows() == whole.rows() and len(whole.rounds) == 11
+
+
+@pytest.mark.parametrize("stopped_after", [None, 0, 2])
+def test_path_rounds_survive_a_stop(spark, stopped_after):
+    raw = spark.createDataFrame([("a.txt", i + 1, f"{i}\t{i + 1},{i + 2}") for i in range(8)], "file_name string, line_no bigint, line string")
+    whole = jobs.shortest_paths_driver_job(raw, 0, fresh("paths"))
+    out = fresh("paths")
+    if stopped_after is None:
+        _half_written(spark, f"{out}/quarantine")
+    else:
+        jobs.shortest_paths_driver_job(raw, 0, out, max_rounds=stopped_after)
+        _half_written(spark, f"{out}/state/round={stopped_after + 1}")
+    resumed = jobs.shortest_paths_resume_job(raw, 0, out)
+    assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_top_ranks_break_ties_at_the_last_place(spark):
+    ranks = spark.createDataFrame([(1, 0.5), (2, 0.1), (3, 0.1 * (1 + 5e-13)), (4, 0.1), (5, 0.1 * (1 - 1e-9))], "id bigint, rank double")
+    assert [r.id for r in top_ranks(ranks, 3).collect()] == [1, 4, 3]
+
+
 def test_ingest_job_writes_edges_quarantine_and_report(spark):
     # made-up delivered file with a header, a blank line and two malformed lines
     raw = spark.createDataFrame(
