@@ -11,7 +11,8 @@ Physical layout, chosen once and reused by every round:
   ``(src, salt)`` and checkpointed; a round then shuffles only the frontier;
 * the visited set is hash-partitioned by ``(source, id)`` and checkpointed, and
   each round's candidates are shuffled to the same layout, so the anti join
-  never reshuffles the visited set.
+  never reshuffles the visited set. Its tables are merged as they pile up, so
+  a round reads few of them however deep the search is.
 """
 
 from __future__ import annotations
@@ -58,33 +59,54 @@ def prepare_search_graph(edges: DataFrame, partitions: int | None = None) -> Sea
     return SearchGraph(salted.persist(StorageLevel.MEMORY_AND_DISK), hot, parts)
 
 
-def expand(frontier: DataFrame, graph: SearchGraph, carry: list[str] | None = None) -> DataFrame:
-    """``(source, id, parent, *carry)``: out-neighbours of frontier rows ``(source, id)``.
-
-    Frontier rows of a salted follower are copied once per bucket so that they
-    meet every bucket of its edges. ``carry`` names frontier columns passed on
-    with each neighbour (as the parent's values).
-    """
-    carry = carry or []
+def spread(frontier: DataFrame, graph: SearchGraph, *carry: str) -> DataFrame:
+    """``(source, src, salt, *carry)``: frontier rows, those of a salted follower once per bucket."""
     hot = F.broadcast(graph.hot.withColumnRenamed("src", "__h"))
-    f = (
-        frontier.join(hot, F.col("id") == F.col("__h"), "left")
-        .select(
-            "source",
-            F.col("id").alias("src"),
-            *carry,
-            F.explode(
-                F.when(F.col("__buckets").isNotNull(), F.sequence(F.lit(0), F.col("__buckets") - 1))
-                .otherwise(F.array(F.lit(0)))
-            ).alias("salt"),
-        )
-        .repartition(graph.partitions, "src", "salt")
-    )
-    return f.join(graph.edges, ["src", "salt"]).select(
-        "source", F.col("dst").alias("id"), F.col("src").alias("parent"), *carry
+    buckets = F.when(F.col("__buckets").isNotNull(), F.sequence(F.lit(0), F.col("__buckets") - 1))
+    return frontier.join(hot, F.col("id") == F.col("__h"), "left").select(
+        "source", F.col("id").alias("src"), *carry, F.explode(buckets.otherwise(F.array(F.lit(0)))).alias("salt")
     )
 
 
+def expand(frontier: DataFrame, graph: SearchGraph) -> DataFrame:
+    """``(source, id, parent, salt)``: out-neighbours of frontier rows ``(source, id)``.
+
+    Frontier rows of a salted follower meet every bucket of its edges; ``salt``
+    is the bucket that held the edge.
+    """
+    f = spread(frontier, graph).repartition(graph.partitions, "src", "salt")
+    return f.join(graph.edges, ["src", "salt"]).select("source", F.col("dst").alias("id"), F.col("src").alias("parent"), "salt")
+
+
+#: So many visited tables of one generation are merged into one of the next.
+MERGED_AT_ONCE = 4
+
+
+class Visited:
+    """The ``(source, id)`` pairs reached so far, in a few tables laid out alike.
+
+    Every level adds a table. ``MERGED_AT_ONCE`` tables of the same generation
+    become one of the next, so their number grows with the logarithm of the
+    depth, and so does how often a pair is written again.
+    """
+
+    def __init__(self, partitions: int):
+        self.partitions = partitions
+        self.tables: list[tuple[int, DataFrame]] = []
+
+    def add(self, level: DataFrame) -> None:
+        self.tables.append((0, level.select("source", "id")))
+        while len(last := self.tables[-MERGED_AT_ONCE:]) == MERGED_AT_ONCE and last[0][0] == last[-1][0]:
+            merged = union_levels([t for _, t in last]).repartition(self.partitions, "source", "id")
+            merged = cut_lineage(merged.sortWithinPartitions("source", "id"))
+            self.tables[-MERGED_AT_ONCE:] = [(last[0][0] + 1, merged)]
+
+    def leave_out(self, candidates: DataFrame) -> DataFrame:
+        for _, table in self.tables:
+            candidates = candidates.join(table, ["source", "id"], "left_anti")
+        return candidates
+
+
 def bfs_levels(
     edges: DataFrame,
     sources: DataFrame,
@@ -102,10 +124,9 @@ def bfs_levels(
     level is empty, after ``max_depth`` levels if given, or once every
     ``(source, id)`` row of ``stop_when`` was reached.
 
-    The visited set is the list of level checkpoints, each hash-partitioned by
-    ``(source, id)`` and sorted within its partitions. New candidates are
-    anti-joined against each level in turn by merging, so a round shuffles only
-    its candidates and never rewrites or re-sorts what earlier rounds found.
+    New candidates are anti-joined against the visited tables by merging, so a
+    round shuffles only its candidates. Edges carry only the parent's id; its
+    chain is fetched once for each user newly reached.
     """
     spark = edges.sparkSession
     with static_planning(spark):
@@ -120,40 +141,43 @@ def bfs_levels(
             level0 = level0.withColumn("path", F.array("id")).withColumn("chain", F.array("id"))
         frontier = cut_lineage(level0.repartition(parts, "source", "id").sortWithinPartitions("source", "id"))
         levels = [frontier]
-        depth = 0
-        while True:
-            if max_depth is not None and depth >= max_depth:
-                break
-            if stop_when is not None and stop_when.join(union_levels(levels), ["source", "id"], "left_anti").isEmpty():
-                break
-            depth += 1
+        visited = Visited(parts)
+        visited.add(frontier)
+        missing = stop_when
+        while max_depth is None or len(levels) <= max_depth:
+            if missing is not None:
+                missing = cut_lineage(missing.join(frontier.select("source", "id"), ["source", "id"], "left_anti"))
+                if missing.isEmpty():
+                    break
+            found = expand(frontier, graph)
             if with_chain:
-                cand = expand(frontier.select("source", "id", "chain"), graph, ["chain"])
-                cand = cand.groupBy("source", "id").agg(F.min(F.struct("parent", "chain")).alias("p")).select(
-                    "source",
-                    "id",
-                    F.col("p.chain").alias("path"),
-                    F.concat(F.array("id"), F.col("p.chain")).alias("chain"),
-                )
+                found = found.groupBy("source", "id").agg(F.min(F.struct("parent", "salt")).alias("p"))
+                found = with_paths(visited.leave_out(found), frontier, graph).repartition(parts, "source", "id")
             else:
-                cand = expand(frontier.select("source", "id"), graph).select("source", "id").distinct()
-            # candidates are hash-partitioned by (source, id) like every level,
-            # and each level is sorted within its partitions: the anti joins
-            # merge level by level and never re-sort what earlier rounds found
-            fresh = cand
-            for lv in levels:
-                fresh = fresh.join(lv.select("source", "id"), ["source", "id"], "left_anti")
-            cols = ["source", "id", F.lit(depth).cast("bigint").alias("distance")]
-            if with_chain:
-                cols += ["path", "chain"]
-            frontier = cut_lineage(fresh.select(*cols).sortWithinPartitions("source", "id"))
+                found = visited.leave_out(found.select("source", "id").distinct())
+            found = found.withColumn("distance", F.lit(len(levels)).cast("bigint"))
+            frontier = cut_lineage(found.select(*frontier.columns).sortWithinPartitions("source", "id"))
             if frontier.isEmpty():
                 break
             levels.append(frontier)
+            visited.add(frontier)
     graph.edges.unpersist()
     return levels
 
 
+def with_paths(reached: DataFrame, frontier: DataFrame, graph: SearchGraph) -> DataFrame:
+    """``reached`` ``(source, id, p)`` with ``path``, its parent's chain, and ``chain``.
+
+    The bucket of the chosen edge finds the parent, so the many users first
+    reached through one hub are split as the hub's edges are.
+    """
+    parents = spread(frontier, graph, "chain").select(
+        F.col("source").alias("__source"), "src", "salt", F.col("chain").alias("path")
+    )
+    same = (F.col("source") == F.col("__source")) & (F.col("p.parent") == F.col("src")) & (F.col("p.salt") == F.col("salt"))
+    return reached.join(parents, same).select("source", "id", "path", F.concat(F.array("id"), "path").alias("chain"))
+
+
 def union_levels(levels: list[DataFrame]) -> DataFrame:
     out = levels[0]
     for lv in levels[1:]:

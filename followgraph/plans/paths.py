@@ -2,9 +2,8 @@
 
 The canonical predecessor of a user at distance d is its smallest in-neighbour
 at distance d - 1; its path lists predecessors nearest first and ends at the
-source (the source's own path is ``[source]``). The single-source search
-carries each user's chain (itself, then its path) in the frontier, so a path
-is the parent's chain and needs no second pass.
+source (the source's own path is ``[source]``). The search keeps each user's
+chain (itself, then its path), so a path is the parent's chain.
 """
 
 from __future__ import annotations

@@ -69,10 +69,10 @@ def test_search_round_keeps_layouts(spark, sf001):
     with static_planning(spark):
         graph = bfs.prepare_search_graph(e)
         cand = bfs.expand(levels[-1].select("source", "id"), graph).select("source", "id").distinct()
-        fresh = cand
-        for lv in levels:
-            fresh = fresh.join(lv.select("source", "id"), ["source", "id"], "left_anti")
-        plan = without_cached_builds(plan_of(fresh))
+        visited = bfs.Visited(graph.partitions)
+        for level in levels:
+            visited.add(level)
+        plan = without_cached_builds(plan_of(visited.leave_out(cand)))
         graph.edges.unpersist()
     # one shuffle of the frontier to the edge layout and one of the candidates
     # (plus the broadcast of the small hot-key table); the persisted edges and
@@ -81,3 +81,13 @@ def test_search_round_keeps_layouts(spark, sf001):
     assert plan.count("Exchange hashpartitioning(src") == 1
     assert plan.count("Exchange hashpartitioning(source") == 1
     assert "InMemoryTableScan" in plan and "Union" not in plan
+
+
+def test_visited_tables_stay_few(spark):
+    visited = bfs.Visited(4)
+    with static_planning(spark):
+        for i in range(21):
+            visited.add(spark.range(i, i + 1).select(F.lit(1).cast("bigint").alias("source"), "id"))
+        left = visited.leave_out(spark.range(30).select(F.lit(1).cast("bigint").alias("source"), "id"))
+        assert [generation for generation, _ in visited.tables] == [2, 1, 0]
+        assert sorted(r.id for r in left.collect()) == list(range(21, 30))
