@@ -278,50 +278,35 @@ RANK_SCHEMA = "id bigint, rank double"
 
 
 def pagerank_updates(
-    spark: SparkSession,
-    snapshot_edges: DataFrame,
-    source: str,
-    out: str,
-    max_rounds: int = 10,
-    tol: float = 1e-9,
+    spark: SparkSession, snapshot_edges: DataFrame, source: str, out: str, rounds: int = 10
 ) -> DataFrame:
     """Keep PageRank of the current follow pairs up to date as events arrive.
 
-    The ranks start as ten undamped rounds over the snapshot's distinct pairs.
-    After each micro-batch the pair table is updated and the ranks are refreshed
-    from the previous batch's ranks (new users enter at ``1 / N``, the vector is
-    rescaled to total 1), running rounds until a round changes the vector by at
-    most ``tol`` in total or ``max_rounds`` rounds ran. Each batch's ranks are
-    written to ``<out>/ranks``; the result is the newest vector.
+    Each micro-batch updates the pair table and then ranks the current pairs with
+    ``rounds`` undamped rounds from ``1 / N``, so the ranks depend on the pairs
+    alone, not on how the events were split into batches. A batch that decides
+    no pair leaves the ranks as they are. Each ranking is written to
+    ``<out>/ranks``; the result is the newest one.
     """
     from followgraph.plans.pagerank import pagerank
 
     snap, decisions, ranks = f"{out}/snapshot", f"{out}/decisions", f"{out}/ranks"
     _seed_snapshot(spark, snapshot_edges, snap)
-    base_ranks = f"{out}/snapshot-ranks"
-    if not formats.is_complete(spark, base_ranks):
-        pairs = spark.read.parquet(snap).select(F.col("follower").alias("src"), F.col("followee").alias("dst"))
-        pagerank(pairs, 10).ranks.write.mode("overwrite").parquet(base_ranks)
+
+    def ranked(pairs: DataFrame) -> DataFrame:
+        return pagerank(pairs.select(F.col("follower").alias("src"), F.col("followee").alias("dst")), rounds).ranks
 
     def derive(fresh: DataFrame, batch_id: int) -> None:
         write_batch(_batch_decisions(fresh), decisions, batch_id)
-        graph = current_pairs(spark, snap, decisions, upto=batch_id).select(
-            F.col("follower").alias("src"), F.col("followee").alias("dst")
-        )
-        earlier = read_batches(spark, ranks, RANK_SCHEMA, before=batch_id)
-        last = earlier.agg(F.max("batch_id").alias("b")).collect()[0].b
-        prev = (
-            spark.read.parquet(base_ranks)
-            if last is None
-            else earlier.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
-        )
-        write_batch(pagerank(graph, max_rounds, initial=prev, tol=tol).ranks, ranks, batch_id)
+        decided = read_batches(spark, decisions, DECISION_SCHEMA).where(F.col("batch_id") == F.lit(batch_id))
+        if not decided.isEmpty():
+            write_batch(ranked(current_pairs(spark, snap, decisions, upto=batch_id)), ranks, batch_id)
 
     run_exactly_once(spark, source, out, derive)
     table = read_batches(spark, ranks, RANK_SCHEMA)
     last = table.agg(F.max("batch_id").alias("b")).collect()[0].b
     if last is None:
-        return spark.read.parquet(base_ranks)
+        return ranked(spark.read.parquet(snap))
     return table.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
 
 

@@ -9,6 +9,9 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from followgraph.operators import events
 from followgraph.streaming import event_streams, file_streams
 from followgraph.sources import lines
@@ -121,19 +124,38 @@ def test_triangle_alerts(spark):
     assert rows == {(1, 10, 20, 1), (8, 10, 20, 1)}
 
 
-def test_incremental_pagerank_tracks_the_current_graph(spark):
+def test_ranks_follow_the_current_pairs_however_events_are_batched(spark):
     from followgraph.plans.pagerank import pagerank
 
-    # self-follows make the walk aperiodic, so undamped rounds converge
-    snapshot = spark.createDataFrame(
-        [(10, 20), (20, 30), (30, 10), (10, 10), (21, 40), (40, 21), (21, 21)], "src bigint, dst bigint"
-    )
-    got = run_twice(spark, lambda s, p, o: event_streams.pagerank_updates(s, snapshot, p, o, max_rounds=60, tol=1e-10))
-    ranks = {r.id: r.rank for r in got.collect()}
-    assert abs(sum(ranks.values()) - 1.0) < 1e-9
-    state = events.follow_state(snapshot, spark.createDataFrame(EVENTS, SCHEMA)).selectExpr("follower AS src", "followee AS dst")
-    users = {r.id for r in state.selectExpr("src AS id").union(state.selectExpr("dst AS id")).distinct().collect()}
-    assert set(ranks) == users
-    # the warm-started vector is a fixed point of one more round on the current graph
-    again = {r.id: r.rank for r in pagerank(state, 1, initial=got).ranks.collect()}
-    assert all(abs(again[k] - v) < 1e-4 for k, v in ranks.items())
+    snapshot = spark.createDataFrame([(10, 20), (20, 30), (30, 10), (21, 40), (13, 22)], "src bigint, dst bigint")
+    several = run_twice(spark, lambda s, p, o: event_streams.pagerank_updates(s, snapshot, p, o))
+    base, src = stage_input(spark)
+    spark.createDataFrame(EVENTS, SCHEMA).coalesce(1).write.parquet(os.path.join(src, "all"))
+    at_once = event_streams.pagerank_updates(spark, snapshot, src + "/*", os.path.join(base, "out"))
+    state = events.follow_state(snapshot, spark.createDataFrame(EVENTS, SCHEMA))
+    want = {r.id: r.rank for r in pagerank(state.selectExpr("follower AS src", "followee AS dst"), 10).ranks.collect()}
+    for got in (several, at_once):
+        ranks = {r.id: r.rank for r in got.collect()}
+        assert ranks.keys() == want.keys()
+        assert all(abs(ranks[k] - v) < 1e-12 for k, v in want.items())
+
+
+def test_upsert_survives_a_stop_inside_a_batch(spark, monkeypatch):
+    snapshot = spark.createDataFrame([(10, 20), (30, 31), (13, 22)], "src bigint, dst bigint")
+    base, src = stage_input(spark)
+    out = os.path.join(base, "out")
+    write_parts(spark, src, EVENTS, 0)
+    write = event_streams.write_batch
+
+    def stop_in_second_batch(df, table, batch_id):
+        if batch_id == 1 and table.endswith("decisions"):
+            raise RuntimeError("stopped for the test")
+        write(df, table, batch_id)
+
+    with monkeypatch.context() as m:
+        m.setattr(event_streams, "write_batch", stop_in_second_batch)
+        with pytest.raises(StreamingQueryException):
+            event_streams.upsert_follow_pairs(spark, snapshot, src + "/*", out)
+    got = event_streams.upsert_follow_pairs(spark, snapshot, src + "/*", out)
+    want = events.follow_state(snapshot, spark.createDataFrame(EVENTS, SCHEMA))
+    assert rows_of_spark(got) == rows_of_spark(want)
