@@ -8,7 +8,7 @@ one partial count per task rather than a skewed shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -228,6 +228,33 @@ SELECT (SELECT count(*) FROM follows) AS total_rows,
 """
 
 
+def users(edges: DataFrame) -> DataFrame:
+    """``(id)``: every user of any edge."""
+    return edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+
+
+def connections(pairs: DataFrame) -> DataFrame:
+    """``(id, followers, following, mutual)`` from distinct pairs ``(src, dst)``.
+
+    ``mutual`` counts the other users that follow back. Each unordered pair
+    yields one row per end, so one more aggregate completes the profile.
+    """
+    either = pairs.groupBy(F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high")).agg(
+        F.max((F.col("src") <= F.col("dst")).cast("bigint")).alias("up"),
+        F.max((F.col("src") >= F.col("dst")).cast("bigint")).alias("down"),
+    )
+    other = F.col("low") != F.col("high")
+    both = (other & (F.col("up") + F.col("down") == 2)).cast("bigint")
+
+    def end(user: str, followed: str, follows: str) -> Column:
+        values = {"id": user, "followers": followed, "following": follows}
+        return F.struct(*[F.col(c).alias(name) for name, c in values.items()], both.alias("mutual"))
+
+    low, high = end("low", "down", "up"), end("high", "up", "down")
+    ends = either.select(F.inline(F.when(other, F.array(low, high)).otherwise(F.array(low))))
+    return ends.groupBy("id").agg(*[F.sum(c).alias(c) for c in ("followers", "following", "mutual")])
+
+
 def reciprocity(edges: DataFrame) -> DataFrame:
     """``(id, following, followed_back, share)`` for every user who follows another one.
 

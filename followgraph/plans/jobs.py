@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from followgraph.operators import degrees
 from followgraph.operators.adjacency import adjacency_list
 from followgraph.plans import kmeans as km
+from followgraph.plans.pagerank import pagerank
 from followgraph.session import cut_lineage
 from followgraph.sources import formats, lines
 
@@ -49,6 +50,43 @@ def write_quarantine(bad: DataFrame, out: str, resumed: bool = False) -> None:
     bad.write.mode(formats.ERROR_IF_EXISTS).parquet(formats.free_folder(spark, out) if resumed else out)
 
 
+def written_table(df: DataFrame, out: str) -> DataFrame:
+    """Write ``df`` as Parquet to the new folder ``out`` and return the written table."""
+    df.write.mode(formats.ERROR_IF_EXISTS).parquet(out)
+    return df.sparkSession.read.schema(df.schema).parquet(out)
+
+
+def merge_exports_job(edges: DataFrame, edge_lines: DataFrame, adjacency_lines: DataFrame, out: str) -> DataFrame:
+    """How often the snapshot, the edge files and the adjacency files name each pair.
+
+    The merged table goes to ``<out>/edges``, malformed lines to
+    ``<out>/quarantine/edge_lines`` and ``<out>/quarantine/adjacency_lines``.
+    """
+    write_quarantine(lines.quarantined_edge_lines(edge_lines), f"{out}/quarantine/edge_lines")
+    write_quarantine(lines.quarantined_adjacency_lines(adjacency_lines), f"{out}/quarantine/adjacency_lines")
+    deliveries = {
+        "snapshot_rows": edges.select("src", "dst"),
+        "edge_lines": lines.parse_edge_lines(edge_lines).select("follower", "followee"),
+        "list_entries": lines.adjacency_edges(adjacency_lines).select("src", "dst"),
+    }
+    named = None
+    for name, pairs in deliveries.items():
+        rows = pairs.toDF("follower", "followee").withColumn("delivery", F.lit(name))
+        named = rows if named is None else named.union(rows)
+    counts = [F.count_if(F.col("delivery") == name).alias(name) for name in deliveries]
+    return written_table(named.groupBy("follower", "followee").agg(*counts), f"{out}/edges")
+
+
+def user_profile_job(pairs: DataFrame, out: str, rounds: int = 10) -> DataFrame:
+    """Followers, following, mutual follows and PageRank of every user in ``(follower, followee)`` pairs.
+
+    The pairs are written to ``<out>/pairs`` first and the profiles to ``<out>/profiles``.
+    """
+    pairs = written_table(pairs, f"{out}/pairs").toDF("src", "dst")
+    ranks = pagerank(pairs, rounds).ranks
+    return written_table(degrees.connections(pairs).join(ranks, "id"), f"{out}/profiles")
+
+
 def max_followers_job(tally: DataFrame, out: str) -> DataFrame:
     """Largest count of valid tally lines, written as one ``<TAB><max>`` line.
 

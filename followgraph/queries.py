@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from followgraph.operators import degrees, events, walks
-from followgraph.plans import bfs, jobs, kmeans, pagerank, paths
+from followgraph.operators import degrees, events, history, walks
+from followgraph.plans import bfs, communities, jobs, kmeans, pagerank, paths
 from followgraph.session import scratch_path
 from followgraph.sources import lines, tables
 
@@ -424,3 +424,40 @@ def daily_follow_churn(spark, root) -> DataFrame:
 def follower_growth_by_day(spark, root) -> DataFrame:
     """Per UTC day and followee: valid follows, unfollows and their net."""
     return events.follower_growth_by_day(tables.follow_events(spark, root))
+
+
+def follow_history_job(spark, root, out=None) -> DataFrame:
+    """Every period in which one user followed another, written as a table."""
+    periods = history.follow_periods(_edges(spark, root), tables.follow_events(spark, root))
+    return jobs.written_table(periods, _out(spark, out, "follow-history"))
+
+
+def follow_retention_by_week(spark, root, days: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
+    """For each week's new follows, how many are still in place after so many days."""
+    log = tables.follow_events(spark, root)
+    return history.retention_by_week(history.follow_periods(_edges(spark, root), log), log, days)
+
+
+def user_profile_job(spark, root, out=None) -> DataFrame:
+    """Followers, following, mutual follows and PageRank per user once all events are applied."""
+    return jobs.user_profile_job(apply_follow_events(spark, root), _out(spark, out, "profiles"))
+
+
+# ------------------------------------------------------------------ merged deliveries and groups
+
+def merge_exports_job(spark, root, out=None) -> DataFrame:
+    """One row per follow pair with how often each delivery names it; bad lines quarantined."""
+    raw = tables.follow_lines(spark, root), tables.adjacency_lines(spark, root)
+    return jobs.merge_exports_job(_edges(spark, root), *raw, _out(spark, out, "merged-exports"))
+
+
+def follow_communities_job(spark, root, out=None, rounds: int = 10) -> DataFrame:
+    """Communities of users tied together by mutual follows, written as a table."""
+    return jobs.written_table(
+        communities.friend_communities(_edges(spark, root), rounds), _out(spark, out, "communities")
+    )
+
+
+def core_numbers(spark, root) -> DataFrame:
+    """Each user's core number, high in the densely linked heart of the graph and low at its fringe."""
+    return communities.core_numbers(_edges(spark, root))
