@@ -73,3 +73,12 @@ def test_merged_exports(spark):
     assert {tuple(r) for r in got.collect()} == {(1, 2, 2, 1, 2), (7, 8, 0, 1, 0), (1, 3, 0, 0, 1), (5, 5, 1, 0, 0)}
     for name in ("edge_lines", "adjacency_lines"):
         assert spark.read.parquet(f"{out}/quarantine/{name}").count() == 1
+
+
+def test_warm_started_ranks(spark):
+    edges = frame(spark, random_edges(4))
+    half = pagerank(edges, 3).ranks
+    whole = {r.id: r.rank for r in pagerank(edges, 5).ranks.collect()}
+    again = {r.id: r.rank for r in pagerank(edges, 2, initial=half).ranks.collect()}
+    assert again.keys() == whole.keys() and all(abs(again[u] - r) < 1e-12 for u, r in whole.items())
+    assert len(pagerank(edges, 5, initial=half, tol=2.0).rounds) == 1  # no round changes more than 2
