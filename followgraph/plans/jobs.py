@@ -3,6 +3,9 @@
 Each job writes into a folder it is given and refuses to overwrite an existing
 one. Jobs return a DataFrame read back from what they wrote, so the result a
 caller sees is exactly the committed output.
+
+Raw lines are parsed anew for each output: that costs less than a stored copy of
+the whole input, of which every output needs only a part.
 """
 
 from __future__ import annotations
@@ -93,7 +96,7 @@ def max_followers_job(tally: DataFrame, out: str) -> DataFrame:
     Invalid lines go to ``<out>/quarantine``; the maximum line to ``<out>/max``.
     """
     spark = tally.sparkSession
-    classified = cut_lineage(lines.classify_tally_lines(tally))
+    classified = lines.classify_tally_lines(tally)
     write_quarantine(
         classified.where(F.col("kind") == lines.QUARANTINED).select("file_name", "line_no", "line", "reason"),
         f"{out}/quarantine",
@@ -115,7 +118,7 @@ def ingest_edge_lines_job(raw: DataFrame, out: str) -> DataFrame:
     ``<out>/report`` and the totals to the log.
     """
     spark = raw.sparkSession
-    classified = cut_lineage(lines.classify_edge_lines(raw))
+    classified = lines.classify_edge_lines(raw)
     classified.where(F.col("kind") == lines.EDGE).select("file_name", "line_no", "follower", "followee").write.mode(
         formats.ERROR_IF_EXISTS
     ).parquet(f"{out}/edges")
@@ -137,7 +140,7 @@ def ingest_edge_lines_job(raw: DataFrame, out: str) -> DataFrame:
 
 def ingest_tally_lines_job(raw: DataFrame, out: str) -> DataFrame:
     spark = raw.sparkSession
-    classified = cut_lineage(lines.classify_tally_lines(raw))
+    classified = lines.classify_tally_lines(raw)
     classified.where(F.col("kind") == lines.EDGE).select("file_name", "line_no", "id", "value").write.mode(
         formats.ERROR_IF_EXISTS
     ).parquet(f"{out}/points")
@@ -150,7 +153,7 @@ def ingest_tally_lines_job(raw: DataFrame, out: str) -> DataFrame:
 
 def ingest_adjacency_lines_job(raw: DataFrame, out: str) -> DataFrame:
     spark = raw.sparkSession
-    classified = cut_lineage(lines.classify_adjacency_lines(raw))
+    classified = lines.classify_adjacency_lines(raw)
     valid = classified.where(F.col("kind") == lines.EDGE).select(F.col("id").alias("src"), F.explode("ids").alias("dst"))
     adjacency_list(valid).write.mode(formats.ERROR_IF_EXISTS).parquet(f"{out}/adjacency")
     write_quarantine(
@@ -163,7 +166,7 @@ def ingest_adjacency_lines_job(raw: DataFrame, out: str) -> DataFrame:
 def follower_count_from_files_job(raw: DataFrame, out: str) -> DataFrame:
     """Validate raw edge lines (rejects to ``<out>/quarantine``), count followers to ``<out>/counts``."""
     spark = raw.sparkSession
-    classified = cut_lineage(lines.classify_edge_lines(raw))
+    classified = lines.classify_edge_lines(raw)
     write_quarantine(
         classified.where(F.col("kind") == lines.QUARANTINED).select("file_name", "line_no", "line", "reason"),
         f"{out}/quarantine",
@@ -263,7 +266,7 @@ def shortest_paths_rounds(
         state = cut_lineage(start_state)
     improved: list[int] = []
     r = start_round
-    pairs = edges.select("src", "dst").distinct()
+    pairs = cut_lineage(edges.select("src", "dst").distinct())  # every round joins them
     while max_rounds is None or r < max_rounds:
         r += 1
         frontier = state.where(F.col("distance") == F.lit(r - 1)).select(
@@ -309,7 +312,7 @@ def shortest_paths_driver_job(
     ``<out>/state/round=<r>``; per-round improved counts to ``<out>/progress``.
     """
     spark = raw_adjacency.sparkSession
-    classified = cut_lineage(lines.classify_adjacency_lines(raw_adjacency))
+    classified = lines.classify_adjacency_lines(raw_adjacency)
     write_quarantine(
         classified.where(F.col("kind") == lines.QUARANTINED).select("file_name", "line_no", "line", "reason"),
         f"{out}/quarantine",
