@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from followgraph.session import shuffle_partitions
+from followgraph.session import cut_lineage, shuffle_partitions
 
 _SALT = "__salt"
 _BUCKETS = "__buckets"
@@ -94,3 +94,45 @@ def skew_join(
         salted_small = salted_small.hint(hint)
     cond: Column = (F.col(big_key) == F.col(small_key)) & (F.col(_SALT) == F.col("__salt_r"))
     return salted_big.join(salted_small, cond, how).drop(_SALT, "__salt_r")
+
+
+def grid_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, hint: str | None = None) -> DataFrame:
+    """Inner equi-join whose hot keys are found by the rows they yield, not those they hold.
+
+    A key with ``l`` rows on one side and ``r`` on the other yields ``l * r`` rows,
+    which can be far too many for one task although neither side is large. Such a
+    key is laid out as a grid: the left rows are dealt over its rows, the right
+    rows over its columns, and each cell joins one share of either side. A cell
+    yields about as many rows as an average task. At most ``partitions`` keys
+    yield more than an average task, so their table is broadcast.
+    """
+    parts = shuffle_partitions(left.sparkSession)
+    held = left.groupBy(F.col(left_key).alias("__hot")).agg(F.count(F.lit(1)).alias("__l"))
+    met = right.groupBy(F.col(right_key).alias("__met")).agg(F.count(F.lit(1)).alias("__r"))
+    yields = cut_lineage(
+        held.join(met, F.col("__hot") == F.col("__met")).select(
+            "__hot", "__l", "__r", (F.col("__l").cast("double") * F.col("__r")).alias("__yield")
+        )
+    )
+    per_task = yields.agg(F.sum("__yield") / parts).scalar()
+    edge = F.greatest(F.lit(1.0), F.sqrt(per_task))
+    hot = F.broadcast(
+        yields.where(F.col("__yield") > per_task).select(
+            "__hot", F.ceil(F.col("__l") / edge).alias("__down"), F.ceil(F.col("__r") / edge).alias("__across")
+        )
+    )
+
+    def dealt(side: DataFrame, key: str, own: str, other: str, cell: tuple[str, str]) -> DataFrame:
+        row = F.pmod(F.xxhash64(*side.columns), F.coalesce(own, F.lit(1)))
+        copies = F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce(other, F.lit(1)) - 1))
+        marked = side.join(hot, F.col(key) == F.col("__hot"), "left")
+        return marked.select(*side.columns, row.alias(cell[0]), copies.alias(cell[1]))
+
+    down = dealt(left, left_key, "__down", "__across", ("__row", "__column"))
+    across = dealt(right, right_key, "__across", "__down", ("__column_r", "__row_r"))
+    same = (
+        (F.col(left_key) == F.col(right_key))
+        & (F.col("__row") == F.col("__row_r"))
+        & (F.col("__column") == F.col("__column_r"))
+    )
+    return down.join(across.hint(hint) if hint else across, same).drop("__row", "__column", "__row_r", "__column_r")

@@ -1,9 +1,14 @@
-"""Connected components of an undirected edge table, in a logarithmic number of rounds.
+"""Connected components of an edge table, with and without regard to direction.
 
-Every round hooks each vertex's larger neighbours, then its smaller ones, onto
+Without it the number of rounds is logarithmic: every round hooks each vertex's larger neighbours, then its smaller ones, onto
 the smallest vertex it knows (alternating large and small stars). Only minima
 and joins on the vertex are involved, so a hub's neighbours are never gathered
 in one row and adaptive execution can split its join.
+
+With direction, every vertex learns the smallest vertex that reaches it and the
+smallest one that it reaches. Vertices for which both are the same form that
+one's component. What is left can only be connected along edges whose ends agree
+in both answers, and goes through the same step again.
 """
 
 from __future__ import annotations
@@ -11,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from followgraph.functions.skew import skew_join
 from followgraph.session import cut_lineage
 
 
@@ -54,3 +60,66 @@ def _state(stars: DataFrame) -> tuple:
     return tuple(
         stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).collect()[0]
     )
+
+
+def _smallest_before(edges: DataFrame) -> DataFrame:
+    """``(id, low)``: the smallest vertex from which a path leads to each vertex, itself included.
+
+    Each round looks one edge back and then takes over what the vertex found so
+    far has found itself, so the distance covered can double.
+    """
+    both = edges.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    lows, total, before = both.select("id", F.col("id").alias("low")), None, ()
+    while total != before:
+        sent = edges.join(lows, F.col("a") == F.col("id")).select(F.col("b").alias("id"), "low")
+        near = cut_lineage(sent.union(lows).groupBy("id").agg(F.min("low").alias("low")))
+        # only vertices that are not their own smallest have something to pass on
+        further = near.where("low < id").select(F.col("id").alias("via"), F.col("low").alias("lower"))
+        lows = cut_lineage(
+            skew_join(near, further, "low", "via", how="left").select("id", F.coalesce("lower", "low").alias("low"))
+        )
+        total, before = lows.agg(F.sum(F.col("low").cast("decimal(38,0)"))).collect()[0][0], total
+    return lows
+
+
+def strong_components(edges: DataFrame) -> DataFrame:
+    """``(id, component)`` of every vertex on a cycle of several vertices.
+
+    ``edges`` is ``(src, dst)``; two vertices share a component if each reaches
+    the other, and its name is the smallest id in it. All other vertices are
+    components of their own and get no row.
+    """
+    left = cut_lineage(edges.where("src <> dst").select(F.col("src").alias("a"), F.col("dst").alias("b")).distinct())
+    found = left.select(F.col("a").alias("id"), F.col("a").alias("component")).limit(0)
+    while not left.isEmpty():
+        # a vertex without an edge in or out is on no cycle
+        left = cut_lineage(
+            left.join(left.select(F.col("b").alias("a")).distinct(), "a", "left_semi")
+            .join(left.select(F.col("a").alias("b")).distinct(), "b", "left_semi")
+            .select("a", "b")
+        )
+        back = _smallest_before(left.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        ends = cut_lineage(
+            _smallest_before(left).join(back.withColumnRenamed("low", "high"), "id").select(
+                "id", F.struct("low", "high").alias("reach")
+            )
+        )
+        closed = F.col("reach.low") == F.col("reach.high")
+        found = found.union(ends.where(closed).select("id", F.col("reach.low").alias("component")))
+        open_ends = ends.where(~closed)
+        left = cut_lineage(
+            left.join(open_ends.toDF("a", "reach_a"), "a")
+            .join(open_ends.toDF("b", "reach_b"), "b")
+            .where("reach_a = reach_b")
+            .select("a", "b")
+        )
+    return found
+
+
+def graph_components(edges: DataFrame) -> DataFrame:
+    """``(id, weak_component, strong_component)`` of every vertex of ``(src, dst)`` edges."""
+    weak = connected_components(edges, "src", "dst")
+    strong = strong_components(edges).withColumnRenamed("component", "strong")
+    return weak.join(strong, "id", "left").select(
+        "id", F.col("component").alias("weak_component"), F.coalesce("strong", "id").alias("strong_component")
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from followgraph.operators import degrees, events, history, walks
-from followgraph.plans import bfs, communities, jobs, kmeans, pagerank, paths
+from followgraph.plans import bfs, communities, components, jobs, kmeans, pagerank, paths
 from followgraph.session import scratch_path
 from followgraph.sources import lines, tables
 
@@ -461,3 +461,13 @@ def follow_communities_job(spark, root, out=None, rounds: int = 10) -> DataFrame
 def core_numbers(spark, root) -> DataFrame:
     """Each user's core number, high in the densely linked heart of the graph and low at its fringe."""
     return communities.core_numbers(_edges(spark, root))
+
+
+def graph_components_job(spark, root, out=None) -> DataFrame:
+    """The connected parts of the graph, with and without regard to direction, written as a table."""
+    return jobs.written_table(components.graph_components(_edges(spark, root)), _out(spark, out, "components"))
+
+
+def similar_accounts(spark, root, n: int = 10) -> DataFrame:
+    """For each followed account, the accounts whose followers overlap most with its own."""
+    return walks.similar_accounts(_edges(spark, root), n)

@@ -54,12 +54,8 @@ def test_no_python_in_core_plans(spark, sf001, name):
 def test_broadcast_strategy_broadcasts(spark, sf001):
     e = tables.edges(spark, sf001)
     assert "BroadcastHashJoin" in plan_of(walks.two_hop_walks(e, "broadcast"))
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        shuffled = plan_of(walks.two_hop_walks(e, "shuffle"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "SortMergeJoin" in shuffled and "__salt" in shuffled
+    # asked for, a shuffle join is used even where Spark would broadcast
+    assert "SortMergeJoin [mid#" in (shuffled := plan_of(walks.two_hop_walks(e, "shuffle"))) and "__row" in shuffled
 
 
 def test_search_round_keeps_layouts(spark, sf001):
