@@ -3,7 +3,9 @@
 Without it the number of rounds is logarithmic: every round hooks each vertex's larger neighbours, then its smaller ones, onto
 the smallest vertex it knows (alternating large and small stars). Only minima
 and joins on the vertex are involved, so a hub's neighbours are never gathered
-in one row and adaptive execution can split its join.
+in one row. The minima are checkpointed before the join: joined straight from
+their aggregate, they would bind all links of a hub to the task that made its
+minimum, while adaptive execution can split a join of two plain tables.
 
 With direction, every vertex learns the smallest vertex that reaches it and the
 smallest one that it reaches. Vertices for which both are the same form that
@@ -16,18 +18,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from followgraph.functions.skew import skew_join
 from followgraph.session import cut_lineage
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.union(edges.select("b", "a"))
     low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+    low = cut_lineage(low)
     return both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    low = edges.groupBy("a").agg(F.min("b").alias("low"))
+    low = cut_lineage(edges.groupBy("a").agg(F.min("b").alias("low")))
     moved = edges.join(low, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
     return moved.union(low).distinct()
 
@@ -43,7 +45,7 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     loops, stars = pairs.where("a = b"), pairs.where("a <> b")
     state = _state(stars)
     while state[0]:
-        stars = cut_lineage(_small_star(_large_star(stars)))
+        stars = cut_lineage(_small_star(cut_lineage(_large_star(stars))))
         state, before = _state(stars), state
         if state == before:
             break
@@ -74,9 +76,9 @@ def _smallest_before(edges: DataFrame) -> DataFrame:
         sent = edges.join(lows, F.col("a") == F.col("id")).select(F.col("b").alias("id"), "low")
         near = cut_lineage(sent.union(lows).groupBy("id").agg(F.min("low").alias("low")))
         # only vertices that are not their own smallest have something to pass on
-        further = near.where("low < id").select(F.col("id").alias("via"), F.col("low").alias("lower"))
+        further = near.where("low < id").toDF("via", "lower")
         lows = cut_lineage(
-            skew_join(near, further, "low", "via", how="left").select("id", F.coalesce("lower", "low").alias("low"))
+            near.join(further, F.col("low") == F.col("via"), "left").select("id", F.coalesce("lower", "low").alias("low"))
         )
         total, before = lows.agg(F.sum(F.col("low").cast("decimal(38,0)"))).collect()[0][0], total
     return lows
