@@ -167,13 +167,16 @@ def line_classes(docs: DataFrame, edits: int = 2, min_chars: int = 30) -> DataFr
     """``(doc_id, line_no, class_id, first)`` of every line; ``first`` is the place that stays."""
     lines = _lines(docs, min_chars)
     listed = stored(shared_lists(lines, edits), "line-lists")
-    joined = connected_components(links(listed, lines, edits)).withColumnRenamed("id", "line_id")
+    # read back from files, both joins have plain tables on either side, and Spark can split a very common line
+    joined = stored(connected_components(links(listed, lines, edits)).withColumnRenamed("id", "line_id"), "line-groups")
     placed = stored(lines.select("doc_id", "line_no", F.xxhash64("line").alias("line_id")), "line-places")
     classed = placed.join(joined, "line_id", "left").select(
         "doc_id", "line_no", F.coalesce("component", "line_id").alias("class_id")
     )
-    firsts = classed.groupBy("class_id").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
-    return classed.join(firsts, "class_id")
+    place = F.struct("doc_id", "line_no")
+    firsts = classed.groupBy("class_id").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    firsts = stored(firsts.where("first <> last").drop("last"), "first-lines")
+    return classed.join(firsts, "class_id", "left").withColumn("first", F.coalesce("first", place))
 
 
 def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 30) -> DataFrame:
