@@ -4,8 +4,11 @@ Texts are cut into units that keep their offsets. Units are equal if their
 128-bit digests are, taken of the letters and digits in lower case with one
 space between words. Occurrences are ranked by document id and offset over the
 whole corpus. All but the first are repeats; neighbouring repeats form a span
-of the original text, and spans of at least ``min_words`` words are reported
-and can be cut out.
+of the original text, which can be cut out.
+
+A line or paragraph that repeats an earlier one is reported whatever its length.
+Sentences inside a line are reported if their span has at least ``min_words``
+words, so that no short phrase is torn out of a text that is otherwise new.
 
 Null and empty texts have no units, and neither have texts without letters and
 digits. Documents with a null id are left as they are and protect nothing. Rows
@@ -32,20 +35,36 @@ ENDS = {"paragraph": r"\n\s*\n", "line": r"\n", "sentence": r"\n|[.!?]+[ \t]+"}
 _WORD = re.compile(r"[^\W_]+")
 
 
-def units_of(text: str | None, unit: str) -> Iterator[tuple[int, int, int, bytes]]:
-    """Start, length, word count and digest of every unit that holds a word."""
-    start = 0
+def units_of(text: str | None, unit: str) -> Iterator[tuple[int, int, int, bool, bytes]]:
+    """Start, length, word count, wholeness and digest of every unit that holds a word.
+
+    Lines and paragraphs are whole. Among sentences each line is a unit too; it
+    comes before its sentences, and stands for the sentence if it has only one.
+    """
     text = text or ""
+    start = first = 0
+    inside: list[tuple[int, int, list[str]]] = []
     for end in [*(m.end() for m in re.finditer(ENDS[unit], text)), len(text)]:
         words = _WORD.findall(text[start:end].lower())
         if words:
-            digest = xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "surrogatepass"))
-            yield start, end - start, len(words), digest
+            inside.append((start if inside else first, end, words))
         start = end
+        if unit == "sentence" and end < len(text) and text[end - 1] != "\n":
+            continue
+        if inside:
+            yield first, end - first, *_counted([w for *_, words in inside for w in words], True)
+        if len(inside) > 1:
+            for begin, stop, words in inside:
+                yield begin, stop - begin, *_counted(words, False)
+        first, inside = end, []
+
+
+def _counted(words: list[str], whole: bool) -> tuple[int, bool, bytes]:
+    return len(words), whole, xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "surrogatepass"))
 
 
 def units(docs: DataFrame, unit: str) -> DataFrame:
-    """``(h1, h2, doc_id, start, length, words)`` for every unit; the digest is ``h1`` and ``h2``."""
+    """``(h1, h2, doc_id, start, length, words, whole)`` for every unit; the digest is ``h1`` and ``h2``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -55,7 +74,7 @@ def units(docs: DataFrame, unit: str) -> DataFrame:
                 rows = [u for doc in found for u in doc]
                 if not rows:
                     continue
-                start, length, words, digests = zip(*rows)
+                *numbers, whole, digests = zip(*rows)
                 halves = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2)
                 owner = np.repeat(np.arange(len(part)), [len(doc) for doc in found])
                 yield pa.RecordBatch.from_arrays(
@@ -63,19 +82,35 @@ def units(docs: DataFrame, unit: str) -> DataFrame:
                         pa.array(halves[:, 0].copy()),
                         pa.array(halves[:, 1].copy()),
                         part["doc_id"].take(pa.array(owner)),
-                        *(pa.array(c, pa.int32()) for c in (start, length, words)),
+                        *(pa.array(c, pa.int32()) for c in numbers),
+                        pa.array(whole),
                     ],
-                    ["h1", "h2", "doc_id", "start", "length", "words"],
+                    ["h1", "h2", "doc_id", "start", "length", "words", "whole"],
                 )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return (
         docs.where("doc_id is not null")
         .select("doc_id", "text")
-        .mapInArrow(run, f"h1 bigint, h2 bigint, doc_id {id_type}, start int, length int, words int")
+        .mapInArrow(run, f"h1 bigint, h2 bigint, doc_id {id_type}, start int, length int, words int, whole boolean")
     )
 
 
+def _in_spans(repeats: DataFrame) -> DataFrame:
+    """``repeats`` with the number of their span.
+
+    Sentences that a repeated line covers are left out. The line's own first place
+    may be cut as sentences, so it takes the document that keeps its first sentence.
+    """
+    in_text = Window.partitionBy("doc_id").orderBy("start", F.desc("end"))
+    sentence = F.when(F.lead("start").over(in_text) == F.col("start"), F.lead("first_doc_id").over(in_text))
+    repeats = repeats.withColumn("first_doc_id", F.least("first_doc_id", sentence))
+    reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    outer = repeats.withColumn("reached", F.coalesce(reached, F.lit(-1))).where("end > reached")
+    apart = (F.col("reached") < F.col("start")).cast("int")
+    return outer.withColumn("span", F.sum(apart).over(in_text)).drop("reached")
+
+
 def repeated_spans(docs: DataFrame, unit: str = "sentence", min_words: int = 15) -> DataFrame:
     """``(doc_id, start, length, words, first_doc_id)`` of every span to remove.
 
@@ -83,23 +118,31 @@ def repeated_spans(docs: DataFrame, unit: str = "sentence", min_words: int = 15)
     """
     found = units(docs, unit)
     place = F.struct("doc_id", "start")
-    firsts = found.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    firsts = found.groupBy("h1", "h2").agg(
+        F.min(place).alias("first"), F.max(place).alias("last"), F.min(F.when(F.col("whole"), place)).alias("first_whole")
+    )
     # read back from files, the join's sides are its own, and Spark can split a very common unit
     firsts = stored(firsts.where("first <> last").drop("last"), "first-places")
     repeats = found.join(firsts, ["h1", "h2"]).where(place != F.col("first"))
-    repeats = repeats.select("doc_id", "start", "length", "words", F.col("first.doc_id").alias("first_doc_id")).distinct()
-    in_text = Window.partitionBy("doc_id").orderBy("start")
-    apart = F.coalesce(F.lag(F.col("start") + F.col("length")).over(in_text) < F.col("start"), F.lit(True))
-    spans = repeats.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(in_text))
+    repeats = repeats.select(
+        "doc_id",
+        "start",
+        (F.col("start") + F.col("length")).alias("end"),
+        "words",
+        (F.col("whole") & (place != F.col("first_whole"))).alias("whole"),
+        F.col("first.doc_id").alias("first_doc_id"),
+    ).distinct()
+    in_span = F.sum("words").over(Window.partitionBy("doc_id", "span"))
+    removed = _in_spans(repeats).withColumn("in_span", in_span).where(F.col("whole") | (F.col("in_span") >= min_words))
     return (
-        spans.groupBy("doc_id", "span")
+        _in_spans(removed.drop("span", "in_span"))
+        .groupBy("doc_id", "span")
         .agg(
             F.min("start").alias("start"),
-            F.sum("length").alias("length"),
+            (F.max("end") - F.min("start")).cast("long").alias("length"),
             F.sum("words").alias("words"),
             F.min_by("first_doc_id", "start").alias("first_doc_id"),
         )
-        .where(F.col("words") >= min_words)
         .drop("span")
     )
 

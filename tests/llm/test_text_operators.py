@@ -162,6 +162,15 @@ def test_repeated_passages_are_cut_at_their_offsets(documents):
     assert texts[1][start : start + length].strip() == passage
 
 
+@pytest.mark.parametrize("unit", ["sentence", "line", "paragraph"])
+def test_short_repeats_of_whole_lines(documents, unit):
+    docs = documents(["All rights reserved.\n\nNew here. So it is.", "Another text. Read on.\n\nall rights reserved", "New here. So it is.\n\nNew here. And more."])
+    cut = by_id(unit_dedup.remove_spans(docs, unit_dedup.repeated_spans(docs, unit)))
+    assert [cut[i]["text"].strip() for i in range(3)] == [
+        "All rights reserved.\n\nNew here. So it is.", "Another text. Read on.", "New here. And more."
+    ]
+
+
 # ---------------------------------------------------------------- quality
 
 def test_measurements(documents, odd_texts):
