@@ -4,7 +4,9 @@ Texts are cut into units that keep their offsets. Units are equal if their
 128-bit digests are, taken of the letters and digits in lower case with one
 space between words. Occurrences are ranked by document id and offset over the
 whole corpus. All but the first are repeats; neighbouring repeats form a span
-of the original text, which can be cut out.
+of the original text, which can be cut out. Blank lines, rules and other text
+without letters and digits do not part neighbours; between two repeats they
+belong to the span.
 
 A line or paragraph that repeats an earlier one is reported whatever its length.
 Sentences inside a line are reported if their span has at least ``min_words``
@@ -35,14 +37,14 @@ ENDS = {"paragraph": r"\n\s*\n", "line": r"\n", "sentence": r"\n|[.!?]+[ \t]+"}
 _WORD = re.compile(r"[^\W_]+")
 
 
-def units_of(text: str | None, unit: str) -> Iterator[tuple[int, int, int, bool, bytes]]:
-    """Start, length, word count, wholeness and digest of every unit that holds a word.
+def units_of(text: str | None, unit: str) -> Iterator[tuple[int, int, int, int, bool, bytes]]:
+    """Start, length, end of the unit before, word count, wholeness and digest of every unit that holds a word.
 
     Lines and paragraphs are whole. Among sentences each line is a unit too; it
     comes before its sentences, and stands for the sentence if it has only one.
     """
     text = text or ""
-    start = first = 0
+    start = first = before = 0
     inside: list[tuple[int, int, list[str]]] = []
     for end in [*(m.end() for m in re.finditer(ENDS[unit], text)), len(text)]:
         words = _WORD.findall(text[start:end].lower())
@@ -52,10 +54,13 @@ def units_of(text: str | None, unit: str) -> Iterator[tuple[int, int, int, bool,
         if unit == "sentence" and end < len(text) and text[end - 1] != "\n":
             continue
         if inside:
-            yield first, end - first, *_counted([w for *_, words in inside for w in words], True)
+            yield first, end - first, before, *_counted([w for *_, words in inside for w in words], True)
         if len(inside) > 1:
             for begin, stop, words in inside:
-                yield begin, stop - begin, *_counted(words, False)
+                yield begin, stop - begin, before, *_counted(words, False)
+                before = stop
+        if inside:
+            before = end
         first, inside = end, []
 
 
@@ -64,7 +69,10 @@ def _counted(words: list[str], whole: bool) -> tuple[int, bool, bytes]:
 
 
 def units(docs: DataFrame, unit: str) -> DataFrame:
-    """``(h1, h2, doc_id, start, length, words, whole)`` for every unit; the digest is ``h1`` and ``h2``."""
+    """``(h1, h2, doc_id, start, length, before, words, whole)`` for every unit.
+
+    The digest is ``h1`` and ``h2``; ``before`` is where the unit before it ends.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,14 +93,16 @@ def units(docs: DataFrame, unit: str) -> DataFrame:
                         *(pa.array(c, pa.int32()) for c in numbers),
                         pa.array(whole),
                     ],
-                    ["h1", "h2", "doc_id", "start", "length", "words", "whole"],
+                    ["h1", "h2", "doc_id", "start", "length", "before", "words", "whole"],
                 )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return (
         docs.where("doc_id is not null")
         .select("doc_id", "text")
-        .mapInArrow(run, f"h1 bigint, h2 bigint, doc_id {id_type}, start int, length int, words int, whole boolean")
+        .mapInArrow(
+            run, f"h1 bigint, h2 bigint, doc_id {id_type}, start int, length int, before int, words int, whole boolean"
+        )
     )
 
 
@@ -107,7 +117,7 @@ def _in_spans(repeats: DataFrame) -> DataFrame:
     repeats = repeats.withColumn("first_doc_id", F.least("first_doc_id", sentence))
     reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     outer = repeats.withColumn("reached", F.coalesce(reached, F.lit(-1))).where("end > reached")
-    apart = (F.col("reached") < F.col("start")).cast("int")
+    apart = (F.col("reached") < F.col("before")).cast("int")
     return outer.withColumn("span", F.sum(apart).over(in_text)).drop("reached")
 
 
@@ -128,6 +138,7 @@ def repeated_spans(docs: DataFrame, unit: str = "sentence", min_words: int = 15)
         "doc_id",
         "start",
         (F.col("start") + F.col("length")).alias("end"),
+        "before",
         "words",
         (F.col("whole") & (place != F.col("first_whole"))).alias("whole"),
         F.col("first.doc_id").alias("first_doc_id"),

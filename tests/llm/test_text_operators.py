@@ -171,6 +171,19 @@ def test_short_repeats_of_whole_lines(documents, unit):
     ]
 
 
+def test_repeats_with_blank_lines_and_rules_between_are_one_span(documents):
+    verses = "One made up verse.\n\nA second one follows.\n---\n\nThen comes the third. It has two sentences."
+    texts = [verses, f"New words.\n\n{verses}\n\n***\nNew end.", "Then comes the third. Not the same.\n\nA second one follows."]
+    docs = documents(texts)
+    found = by_id(unit_dedup.repeated_spans(docs))
+    assert {i: (texts[i][r["start"] : r["start"] + r["length"]], r["words"]) for i, r in found.items()} == {
+        1: (verses + "\n", 16), 2: ("A second one follows.", 4)
+    }
+    inline = documents(["Ten or more words stand here, in one sentence. ... And so do they in the next one here.",
+                        "Fresh. Ten or more words stand here, in one sentence. ... And so do they in the next one here. New."])
+    assert by_id(unit_dedup.repeated_spans(inline))[1]["words"] == 18
+
+
 # ---------------------------------------------------------------- quality
 
 def test_measurements(documents, odd_texts):
