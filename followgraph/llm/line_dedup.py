@@ -13,10 +13,11 @@ share a list with another are ever fetched as text for that. Within a list the
 search walks from link to link and leaves out what it has reached: it yields
 links that connect each class, not all pairs.
 
-Lines are compared without white space at their ends; those of fewer than
-``min_chars`` characters are left alone. Lines are identified by 64-bit hashes.
-Null and empty texts have no lines, and documents with a null id are left as
-they are. Rows that repeat an id are one document. Very long lines are compared
+Lines are compared without white space at their ends. Those of fewer than
+``min_chars`` characters form a class only if they are equal, since a small edit
+can change all that they say. Blank lines are left alone. Lines are identified by
+64-bit hashes. Null and blank texts have no lines, and documents with a null id
+are left as they are. Rows that repeat an id are one document. Very long lines are compared
 whole.
 """
 
@@ -94,11 +95,11 @@ def lists_of(line: str, edits: int) -> Iterator[tuple[int, bool]]:
                 yield key - (1 << 63), not shorter and at == begin
 
 
-def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """``(doc_id, line_no, line)`` of every line that takes part."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """``(doc_id, line_no, line)`` of every line that is not blank."""
     each = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split(whole("text"), "\n")))
     line = F.btrim("col", F.lit(SPACES))
-    return each.select("doc_id", F.col("pos").alias("line_no"), line.alias("line")).where(F.length("line") >= min_chars)
+    return each.select("doc_id", F.col("pos").alias("line_no"), line.alias("line")).where("line <> ''")
 
 
 def shared_lists(lines: DataFrame, edits: int) -> DataFrame:
@@ -165,10 +166,11 @@ def links(listed: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
 
 def line_classes(docs: DataFrame, edits: int = 2, min_chars: int = 30) -> DataFrame:
     """``(doc_id, line_no, class_id, first)`` of every line; ``first`` is the place that stays."""
-    lines = _lines(docs, min_chars)
-    listed = stored(shared_lists(lines, edits), "line-lists")
+    lines = _lines(docs)
+    edited = lines.where(F.length("line") >= min_chars)
+    listed = stored(shared_lists(edited, edits), "line-lists")
     # read back from files, both joins have plain tables on either side, and Spark can split a very common line
-    joined = stored(connected_components(links(listed, lines, edits)).withColumnRenamed("id", "line_id"), "line-groups")
+    joined = stored(connected_components(links(listed, edited, edits)).withColumnRenamed("id", "line_id"), "line-groups")
     placed = stored(lines.select("doc_id", "line_no", F.xxhash64("line").alias("line_id")), "line-places")
     classed = placed.join(joined, "line_id", "left").select(
         "doc_id", "line_no", F.coalesce("component", "line_id").alias("class_id")
@@ -180,7 +182,7 @@ def line_classes(docs: DataFrame, edits: int = 2, min_chars: int = 30) -> DataFr
 
 
 def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 30) -> DataFrame:
-    """``(doc_id, n_lines, removed)`` of every document with lines that take part.
+    """``(doc_id, n_lines, removed)`` of every document that is not blank.
 
     ``removed`` has the numbers, from 0, of the lines that an earlier one makes redundant.
     """

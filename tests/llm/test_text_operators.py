@@ -139,13 +139,13 @@ def test_edited_lines_are_repeats(documents):
     line = "the quick brown fox jumps over the lazy dog again"
     docs = documents([
         line, "unrelated words that stand in a line of their own\n" + line.replace("fox", "fix"),
-        line.replace("quick", "quik") + " ", line[::-1], None, "", "short\nshort",
+        line.replace("quick", "quik") + " ", line[::-1], None, "", "short\nshort", " \n\n", "shore\n\n short\n",
     ])
     found = {r["doc_id"]: r["removed"] for r in line_dedup.repeated_lines(docs).collect()}
-    assert found == {0: [], 1: [1], 2: [0], 3: []}
+    assert found == {0: [], 1: [1], 2: [0], 3: [], 6: [1], 8: [2]}
     cut = by_id(line_dedup.remove_lines(docs, line_dedup.repeated_lines(docs)))
-    assert cut[1]["text"].endswith("of their own") and cut[2]["text"] == "" and cut[6]["text"] == "short\nshort"
-    assert len(cut) == 7
+    assert cut[1]["text"].endswith("of their own") and cut[2]["text"] == "" and cut[6]["text"] == "short"
+    assert cut[7]["text"] == " \n\n" and cut[8]["text"] == "shore\n\n" and len(cut) == 9
 
 
 def test_repeated_passages_are_cut_at_their_offsets(documents):
