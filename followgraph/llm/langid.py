@@ -319,6 +319,11 @@ def _judge(group: list[np.ndarray], models: Models | None) -> Iterator[tuple]:
 
 
 def keep_identified(docs: DataFrame, models: Models | None) -> DataFrame:
-    """The documents whose language is recognised, with the input's columns."""
-    rejected = identify(docs, models).where("rejected").select("doc_id").distinct()
-    return without(docs, rejected, doc_id=F.col("doc_id"))
+    """The documents whose language is recognised, with the input's columns.
+
+    Rows that share an id, or have none, are judged each by its own text.
+    """
+    digest = F.sha2("text", 256)
+    judged = identify(docs.select("doc_id", "text", digest.alias("text_sha256")), models, "text_sha256")
+    rejected = judged.where("rejected").select("doc_id", "text_sha256").distinct()
+    return without(docs, rejected, doc_id=F.col("doc_id"), text_sha256=digest)

@@ -63,5 +63,7 @@ def test_languages_on_held_out_texts(documents):
     assert all(found[i].lang_pred == "und" and found[i].score == 0 for i in (100, 101, 102))
     assert found[103].lang_pred in syllables and found[103].rejected
     assert langid.keep_identified(documents(fresh + odd), models).count() == len(fresh)
+    shared = [(None, *row[1:]) for row in fresh[:5]] + [(None, "", None, None), (7, "12 ?!", "aa", "web")]
+    assert langid.keep_identified(documents(fresh + odd + shared), models).count() == len(fresh) + 5
     assert langid.train(documents(rows).where("false")) is None
     assert {r.lang_pred for r in langid.identify(documents(fresh), None).collect()} == {"und"}
