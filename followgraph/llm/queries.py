@@ -11,7 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from followgraph.llm import bpe, exact_dedup, langid, line_dedup, mixing, quality, simhash, unit_dedup, warc
+from followgraph.llm import (
+    bpe,
+    exact_dedup,
+    langid,
+    line_dedup,
+    mixing,
+    periodic,
+    quality,
+    simhash,
+    unit_dedup,
+    url_filter,
+    warc,
+    whitening,
+)
 from followgraph.session import scratch_path
 from followgraph.sources.tables import read_table
 
@@ -110,3 +123,53 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
         "__mix.target",
         (F.col("__mix.copies") * F.col("__mix.size")).alias("taken"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding along the leading components of all distinct ones, scaled to unit variance; one row per component."""
+    vectors = read_table(spark, root, "embeddings").select("vec_id", whitening.quantised("embedding").alias("x"))
+    model = whitening.fit(vectors)
+    explained = F.array(*[F.lit(float(share)) for share in model.explained]).cast("array<double>")
+    each = whitening.apply(vectors, model, "vec_id").select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return each.select(
+        "vec_id",
+        (F.col("at") + 1).cast("int").alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),  # null beyond 64 bits
+        "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(model.identity_error).cast("double").alias("identity_error"),
+    )
+
+
+#: Which sites to crawl: all of ``net`` is left out but for one English section, and one German section of ``com``.
+SITE_RULES = [
+    url_filter.site_rule("block", "net"),
+    url_filter.site_rule("allow", "example.net", "/en/"),
+    url_filter.site_rule("block", "example.com", "/de/"),
+    url_filter.site_rule("allow", "org", "/fr/"),
+]
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Each page's host and path, the site rule that decides about it, and the verdict."""
+    pages = read_table(spark, root, "pages").select("page_id", "url")
+    return url_filter.judge(pages, SITE_RULES).select("page_id", "judged.*")
+
+
+def periodic_summary(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs: their number, the longest one, and digests of all runs and of the text without repeats."""
+    found = periodic.collapse(docs.select("doc_id", "text"))
+    line = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    ranked = F.transform("runs", lambda r: F.struct(-r["length"], r["start"], r["period"], r["length"].alias("length")))
+    longest = found.withColumn("best", F.array_min(ranked))
+    return longest.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.floor(F.col("best.length") * 1000 / F.col("best.period")).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(line, lambda text: F.concat(text, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
