@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from followgraph.operators import degrees
 from followgraph.operators.adjacency import adjacency_list
 from followgraph.plans import kmeans as km
+from followgraph.plans import reach
 from followgraph.plans.pagerank import pagerank
 from followgraph.session import cut_lineage
 from followgraph.sources import formats, lines
@@ -90,6 +91,17 @@ def user_profile_job(pairs: DataFrame, out: str, rounds: int = 10) -> DataFrame:
     return written_table(degrees.connections(pairs).join(ranks, "id"), f"{out}/profiles")
 
 
+def distance_profile_job(edges: DataFrame, out: str) -> DataFrame:
+    """How far every user reaches, written to ``<out>/profiles``.
+
+    ``<out>/within`` holds how many users lie within each distance of each user, and
+    ``<out>/graph`` one row with the mean distance and effective diameter of the whole graph.
+    """
+    users, graph = reach.distance_profile(reach.users_within(edges, f"{out}/within"))
+    written_table(graph, f"{out}/graph")
+    return written_table(users, f"{out}/profiles")
+
+
 def max_followers_job(tally: DataFrame, out: str) -> DataFrame:
     """Largest count of valid tally lines, written as one ``<TAB><max>`` line.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from followgraph.operators import degrees, events, history, walks
-from followgraph.plans import bfs, communities, components, jobs, kmeans, pagerank, paths
+from followgraph.plans import bfs, communities, components, diameter, distance_index, jobs, kmeans, pagerank, paths
 from followgraph.session import scratch_path
 from followgraph.sources import lines, tables
 
@@ -471,3 +471,23 @@ def graph_components_job(spark, root, out=None) -> DataFrame:
 def similar_accounts(spark, root, n: int = 10) -> DataFrame:
     """For each followed account, the accounts whose followers overlap most with its own."""
     return walks.similar_accounts(_edges(spark, root), n)
+
+
+# ------------------------------------------------------------------ distances between all users
+
+def distance_profile_job(spark, root, out=None) -> DataFrame:
+    """How far each user reaches: how many users, at what mean distance, and within how many steps nearly all of them."""
+    return jobs.distance_profile_job(_edges(spark, root), _out(spark, out, "distance-profile"))
+
+
+def exact_diameter_job(spark, root) -> DataFrame:
+    """The longest follow distance in the largest group of users who all reach each other, with two users that far apart."""
+    return diameter.exact_diameter(_edges(spark, root))
+
+
+def distance_index_job(spark, root, out=None) -> DataFrame:
+    """Write an index of all follow distances, and look up how far apart the two users of each logged follow were."""
+    target = _out(spark, out, "distance-index")
+    distance_index.build_distance_index(_edges(spark, root), target)
+    follows = events.valid_events(tables.follow_events(spark, root)).where("action = 'follow'")
+    return distance_index.follow_distances(follows, target)

@@ -79,3 +79,16 @@ def static_planning(spark: SparkSession):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def release(df: DataFrame) -> None:
+    """Delete the files behind a table that ``cut_lineage`` returned and no later step reads.
+
+    Jobs of many rounds call it once the next round is written, so that the shared
+    folder holds a few rounds instead of all of them.
+    """
+    spark = df.sparkSession
+    file = df._jdf.queryExecution().analyzed().rdd().getCheckpointFile()
+    if file.isDefined():
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(file.get())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
