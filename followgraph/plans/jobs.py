@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from followgraph.operators import degrees
 from followgraph.operators.adjacency import adjacency_list
+from followgraph.plans import bfs, reach
 from followgraph.plans import kmeans as km
-from followgraph.plans import reach
 from followgraph.plans.pagerank import pagerank
-from followgraph.session import cut_lineage
+from followgraph.session import cut_lineage, release, static_planning
 from followgraph.sources import formats, lines
 
 log = logging.getLogger(__name__)
@@ -267,54 +267,56 @@ def shortest_paths_rounds(
     With ``start_state`` the search continues from a written round.
     """
     spark = edges.sparkSession
-    adj = cut_lineage(adjacency_list(edges))
-    if start_state is None:
-        src = spark.range(1).select(F.lit(source).cast("bigint").alias("id"))
-        tree = src.select("id", F.lit(0).cast("bigint").alias("distance"), F.array("id").alias("path"))
-        state = adj.join(tree, "id", "full_outer").select("id", "neighbors", "distance", "path")
-        state = cut_lineage(state)
-        formats.write_path_state(state, formats.free_folder(spark, _round_folder(out, 0)))
-    else:
-        state = cut_lineage(start_state)
     improved: list[int] = []
     r = start_round
-    pairs = cut_lineage(edges.select("src", "dst").distinct())  # every round joins them
-    while max_rounds is None or r < max_rounds:
-        r += 1
-        frontier = state.where(F.col("distance") == F.lit(r - 1)).select(
-            F.col("id").alias("src"), F.col("path").alias("ppath")
-        )
-        reached = state.where(F.col("distance").isNotNull()).select("id")
-        cand = (
-            frontier.join(pairs, "src")
-            .select(F.col("dst").alias("id"), F.col("src").alias("parent"), "ppath")
-            .join(reached, "id", "left_anti")
-        )
-        best = cand.groupBy("id").agg(F.min("parent").alias("parent"))
-        new = best.join(cand, ["id", "parent"]).dropDuplicates(["id"]).select(
-            "id",
-            F.lit(r).cast("bigint").alias("ndist"),
-            F.when(F.lit(r) == 1, F.array("parent")).otherwise(F.concat(F.array("parent"), F.col("ppath"))).alias("npath"),
-        )
-        new = cut_lineage(new)
-        n_new = new.count()
-        improved.append(n_new)
-        merged = (
-            state.join(new, "id", "full_outer")
-            .select(
-                "id",
-                "neighbors",
-                F.coalesce("distance", "ndist").alias("distance"),
-                F.coalesce("path", "npath").alias("path"),
-            )
-        )
-        state = cut_lineage(merged)
-        formats.write_path_state(state, formats.free_folder(spark, _round_folder(out, r)))
-        if n_new == 0:
-            break
+    with static_planning(spark):
+        graph = bfs.prepare_search_graph(edges)
+
+        def by_id(df: DataFrame) -> DataFrame:
+            return cut_lineage(df.repartition(graph.partitions, "id").sortWithinPartitions("id"))
+
+        adj = by_id(adjacency_list(edges))
+
+        def write_state(tree: DataFrame) -> DataFrame:
+            state = adj.join(tree, "id", "full_outer").select("id", "neighbors", "distance", "path")
+            formats.write_path_state(state, formats.free_folder(spark, _round_folder(out, r)))
+            return state
+
+        if start_state is None:
+            src = spark.range(1).select(F.lit(source).cast("bigint").alias("id"))
+            tree = by_id(src.select("id", F.lit(0).cast("bigint").alias("distance"), F.array("id").alias("path")))
+            state = write_state(tree)
+        else:
+            tree = by_id(start_state.where("distance is not null").select("id", "distance", "path"))
+            state = adj.join(tree, "id", "full_outer").select("id", "neighbors", "distance", "path")
+        while max_rounds is None or r < max_rounds:
+            r += 1
+            new = cut_lineage(next_reached(tree, graph, r))
+            improved.append(new.count())
+            before, tree = tree, by_id(tree.union(new))
+            release(before)
+            release(new)
+            state = write_state(tree)
+            if improved[-1] == 0:
+                break
+    graph.edges.unpersist()
     return state, improved
 
 
+def next_reached(tree: DataFrame, graph: bfs.SearchGraph, distance: int) -> DataFrame:
+    """``(id, distance, path)`` of the users one step beyond ``tree``, which holds all nearer ones.
+
+    The edges stay where they are laid out; only the last users reached, what they
+    find and their paths are shuffled.
+    """
+    chain = F.when(F.col("distance") == 0, F.col("path")).otherwise(F.concat(F.array("id"), "path")).alias("chain")
+    source = F.lit(0).cast("bigint").alias("source")
+    last = tree.where(F.col("distance") == distance - 1).select(source, "id", chain)
+    found = bfs.expand(last, graph).groupBy("id").agg(F.min(F.struct("parent", "salt")).alias("p"))
+    new = found.join(tree.select("id"), "id", "left_anti").select(source, "id", "p")
+    return bfs.with_paths(new, last, graph).select("id", F.lit(distance).cast("bigint").alias("distance"), "path")
+
+
 def shortest_paths_driver_job(
     raw_adjacency: DataFrame, source: int, out: str, max_rounds: int | None = None, resumed: bool = False
 ) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from followgraph import queries as q
 from followgraph.operators import walks
-from followgraph.plans import bfs
-from followgraph.session import static_planning
+from followgraph.plans import bfs, jobs
+from followgraph.session import cut_lineage, static_planning
 from followgraph.sources import tables
 
 
@@ -79,6 +79,27 @@ def test_search_round_keeps_layouts(spark, sf001):
     assert "InMemoryTableScan" in plan and "Union" not in plan
 
 
+def test_written_path_search_leaves_edges_in_place(spark, sf001):
+    source = tables.sample_source(spark, sf001)
+    start = spark.createDataFrame([(source, 0, [source])], "id bigint, distance bigint, path array<bigint>")
+    with static_planning(spark):
+        graph = bfs.prepare_search_graph(tables.edges(spark, sf001))
+        tree = cut_lineage(start.repartition(graph.partitions, "id").sortWithinPartitions("id"))
+        plan = without_cached_builds(plan_of(jobs.next_reached(tree, graph, 1)))
+        graph.edges.unpersist()
+    depth, above = [], []  # the operators from the nearest join down to the edges
+    for line in plan.split("\n"):
+        indent = len(line) - len(line.lstrip(" :|+-"))
+        while depth and depth[-1] >= indent:
+            depth.pop(), above.pop()
+        depth.append(indent), above.append(line)
+        if "InMemoryTableScan" in line:
+            break
+    to_join = above[max(i for i, step in enumerate(above) if "Join" in step) :]
+    assert "InMemoryTableScan" in to_join[-1]
+    assert not any("Exchange" in step or "Sort " in step for step in to_join)
+
+
 def test_visited_tables_stay_few(spark):
     visited = bfs.Visited(4)
     with static_planning(spark):
