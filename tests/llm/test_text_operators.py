@@ -35,13 +35,26 @@ def test_exact_copies(documents, odd_texts):
             assert tuple(found[i])[1:] == want
 
 
-def test_exact_index_splits_overfull_buckets(spark, documents):
-    entries = exact_dedup.index_entries(documents([f"text {i}" for i in range(300)])).cache()
-    buckets = exact_dedup.directory(entries, 20)
-    slots = Counter()
-    for first, depth in buckets:
-        slots.update(range(first, first + (1 << exact_dedup.MAX_DEPTH - depth)))
-    assert slots == Counter(range(1 << exact_dedup.MAX_DEPTH)) and len(buckets) > 15
+def test_directory_splits_overfull_buckets():
+    held = Counter(random.Random(2).choices(range(64), k=900)) + Counter({5: 700})  # one slot is overfull by itself
+    buckets = exact_dedup.directory(held, 6, 40)
+    slots = [range(first, first + (1 << 6 - bits)) for first, bits in buckets]
+    assert [s for r in slots for s in r] == list(range(64))
+    assert all(len(r) == 1 or sum(held[s] for s in r) <= 40 for r in slots)
+
+
+def test_owners_chain_different_texts_with_one_key(spark):
+    rows = [(7, "a", 3, 2), (7, "b", 1, 1), (7, "a", 2, 5), (8, "a", None, 1), (8, "a", 9, 1), (9, "c", None, 4)]
+    texts = spark.createDataFrame(rows, "key bigint, text string, keep_id bigint, group_size bigint").coalesce(1)
+    got = {(r.key, bytes(r.digest)): (r.keep_id, r.group_size) for r in exact_dedup.owned_entries(texts).collect()}
+    sha = {t: hashlib.sha256(t.encode()).digest() for t in "abc"}
+    assert got == {(7, sha["a"]): (2, 7), (7, sha["b"]): (1, 1), (8, sha["a"]): (9, 2), (9, sha["c"]): (None, 4)}
+
+
+def test_exact_copies_with_text_ids(documents):
+    docs = documents(["same  text", "other", "same text", "same\ntext"]).withColumn("doc_id", F.concat(F.lit("d"), "doc_id"))
+    assert {r.doc_id: r.keep_id for r in exact_dedup.find_copies(docs).collect()} == {"d0": "d0", "d1": "d1", "d2": "d0", "d3": "d0"}
+    assert sorted(r.doc_id for r in exact_dedup.drop_copies(docs).collect()) == ["d0", "d1"]
 
 
 def test_drop_copies_keeps_columns_and_clashing_names(documents, odd_texts):
