@@ -31,14 +31,14 @@ from followgraph.session import cut_lineage, shuffle_partitions, static_planning
 class SearchGraph:
     """Distinct edge pairs laid out for repeated frontier joins."""
 
-    edges: DataFrame  # (src, salt, dst), hash-partitioned by (src, salt)
+    edges: DataFrame  # (src, salt, dst) and what edges carry, hash-partitioned by (src, salt)
     hot: DataFrame  # (src, __buckets) of salted followers; small by construction
     partitions: int
 
 
-def prepare_search_graph(edges: DataFrame, partitions: int | None = None) -> SearchGraph:
+def prepare_search_graph(edges: DataFrame, partitions: int | None = None, carry: tuple[str, ...] = ()) -> SearchGraph:
     parts = partitions or shuffle_partitions(edges.sparkSession)
-    pairs = edges.select("src", "dst").distinct()
+    pairs = edges.select("src", "dst", *carry).distinct()
     hot = cut_lineage(hot_keys(pairs, "src", parts))
     salted = (
         pairs.join(F.broadcast(hot.withColumnRenamed("src", "__h")), F.col("src") == F.col("__h"), "left")
@@ -49,6 +49,7 @@ def prepare_search_graph(edges: DataFrame, partitions: int | None = None) -> Sea
             .cast("int")
             .alias("salt"),
             "dst",
+            *carry,
         )
         .repartition(parts, "src", "salt")
         .sortWithinPartitions("src", "salt")

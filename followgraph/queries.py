@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from followgraph.operators import degrees, events, history, walks
-from followgraph.plans import bfs, communities, components, diameter, distance_index, jobs, kmeans, pagerank, paths
+from followgraph.plans import bfs, communities, components, diameter, distance_index, jobs, kmeans, news, pagerank, paths
 from followgraph.session import scratch_path
 from followgraph.sources import lines, tables
 
@@ -491,3 +491,13 @@ def distance_index_job(spark, root, out=None) -> DataFrame:
     distance_index.build_distance_index(_edges(spark, root), target)
     follows = events.valid_events(tables.follow_events(spark, root)).where("action = 'follow'")
     return distance_index.follow_distances(follows, target)
+
+
+# ------------------------------------------------------------------ spread over time
+
+def news_reach_over_time(
+    spark, root, start: dt.datetime = DEFAULT_AS_OF, delay: dt.timedelta = dt.timedelta(hours=24)
+) -> DataFrame:
+    """Whom each listed source's news can reach, and when, along follows that are in place at that moment."""
+    periods = history.follow_periods(_edges(spark, root), tables.follow_events(spark, root))
+    return news.news_reach(periods, _sources(spark, root), start, delay)
