@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from followgraph.operators import degrees, events, history, walks
-from followgraph.plans import bfs, communities, components, diameter, distance_index, jobs, kmeans, news, pagerank, paths
+from followgraph.plans import bfs, communities, components, diameter, distance_index, jobs, kmeans, news, pagerank, paths, triangles
 from followgraph.session import scratch_path
 from followgraph.sources import lines, tables
 
@@ -501,3 +501,15 @@ def news_reach_over_time(
     """Whom each listed source's news can reach, and when, along follows that are in place at that moment."""
     periods = history.follow_periods(_edges(spark, root), tables.follow_events(spark, root))
     return news.news_reach(periods, _sources(spark, root), start, delay)
+
+
+# ------------------------------------------------------------------ patterns among three users
+
+def truss_numbers(spark, root) -> DataFrame:
+    """For each link between two users, how tightly triangles hold it: close circles against loose ties."""
+    return triangles.truss_numbers(_edges(spark, root))
+
+
+def triad_census(spark, root) -> DataFrame:
+    """How often each of the 16 possible follow patterns among three users occurs."""
+    return triangles.triad_census(_edges(spark, root))
