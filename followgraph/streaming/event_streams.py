@@ -6,26 +6,26 @@ arrival order. Each job runs until the available input is processed
 started again over more input with the same folders: it continues where it
 stopped without losing or repeating events.
 
-All jobs share one exactly-once core. Each micro-batch keeps the first arrival
-of every event id in the batch, drops ids already present in the written event
-log (the log is the durable memory of seen ids; the batch's ids are broadcast
-when proven small, so the log is only scanned, never shuffled) and appends the
-fresh events under the batch's own folder. A job then derives its per-batch
-output from the fresh events alone (count deltas, decisions), written the
-same idempotent way, and its final table folds those batch outputs. Because
-arrival order is ingest order, the first batch that holds an id holds its
-earliest copy.
+All jobs share one exactly-once core. Each micro-batch compares the first arrival
+of every event id in the batch with the copy that the written event log counts so
+far (the batch's ids are broadcast when proven small, so the log is only scanned,
+never shuffled). New events are appended under the batch's own folder with
+``counts`` 1. If files come out of order and a batch brings an earlier copy of an
+event, that one is appended too, and the later copy once more with ``counts`` -1.
+A job then derives its per-batch output from the appended rows alone (count
+deltas, decisions), written the same idempotent way, and its final table folds
+those batch outputs. So results don't depend on how events are split into batches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from followgraph.functions.checks import fits_broadcast
-from followgraph.operators.events import EVENT_COLUMNS, dedup_events, validate
+from followgraph.operators.events import EVENT_COLUMNS, arrival_order, dedup_events, validate
 from followgraph.session import scratch_path
 from followgraph.sources import formats, tables
 from followgraph.streaming.sinks import read_batches, write_batch
@@ -34,6 +34,7 @@ EVENT_SCHEMA = (
     "event_id bigint, follower bigint, followee bigint, action string, "
     "event_time timestamp, ingest_time timestamp"
 )
+LOG_SCHEMA = f"{EVENT_SCHEMA}, counts int"
 LATE_SECONDS = 3600
 
 
@@ -61,25 +62,44 @@ def run_exactly_once(
 ) -> DataFrame:
     """Maintain ``<out>/log``, the exactly-once event log, and call ``derive``.
 
-    ``derive(fresh, batch_id)`` receives each batch's fresh events (first
-    arrivals of ids never seen before) and writes its own outputs idempotently.
-    Returns the log.
+    ``derive(changes, batch_id)`` receives the rows that a batch appends to the log and
+    writes its own outputs idempotently. Returns the events that count.
     """
     log = f"{out}/log"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         first = dedup_events(batch)
         ids = first.select("event_id")
-        seen = read_batches(spark, log, EVENT_SCHEMA, before=batch_id).select("event_id")
+        past = read_batches(spark, log, LOG_SCHEMA, before=batch_id)
         if fits_broadcast(ids):
-            seen = seen.join(F.broadcast(ids), "event_id", "left_semi")
-        fresh = first.join(seen, "event_id", "left_anti").select(*EVENT_COLUMNS)
-        write_batch(fresh, log, batch_id)
+            past = past.join(F.broadcast(ids), "event_id", "left_semi")
+        copies = first.withColumn("is_new", F.lit(True)).unionByName(counted_events(past).withColumn("is_new", F.lit(False)))
+        in_order = Window.partitionBy("event_id").orderBy(*arrival_order(), "is_new")
+        ranked = copies.withColumn("place", F.row_number().over(in_order))
+        # a new copy counts if it is the earliest; the one that counted so far is taken back if it is not
+        changes = ranked.where(F.col("is_new") == (F.col("place") == 1))
+        write_batch(changes.select(*EVENT_COLUMNS, F.when(F.col("is_new"), 1).otherwise(-1).alias("counts")), log, batch_id)
         if derive is not None:
-            derive(read_batches(spark, log, EVENT_SCHEMA).where(F.col("batch_id") == batch_id).drop("batch_id"), batch_id)
+            derive(read_batches(spark, log, LOG_SCHEMA).where(F.col("batch_id") == batch_id).drop("batch_id"), batch_id)
 
     _run(event_stream(spark, source).writeStream.foreachBatch(merge), f"{out}/checkpoint")
-    return read_batches(spark, log, EVENT_SCHEMA).drop("batch_id")
+    return counted_events(read_batches(spark, log, LOG_SCHEMA))
+
+
+def counted_events(log: DataFrame) -> DataFrame:
+    """The events of a log whose copies were not taken back."""
+    return log.groupBy(*EVENT_COLUMNS).agg(F.sum("counts").alias("counts")).where("counts > 0").drop("counts")
+
+
+def new_events(changes: DataFrame) -> DataFrame:
+    """The events that a batch brings for the first time, without earlier copies of known ones."""
+    known = changes.where("counts < 0").select("event_id")
+    return changes.where("counts > 0").join(known, "event_id", "left_anti").select(*EVENT_COLUMNS)
+
+
+def count_of(action: str) -> Column:
+    """The events with that action among the changes of a batch, less those taken back."""
+    return F.sum(F.when(F.col("action") == action, F.col("counts")).otherwise(0))
 
 
 # ------------------------------------------------------------------ exactly-once log
@@ -98,10 +118,10 @@ def follower_tallies(spark: SparkSession, source: str, out: str) -> DataFrame:
     """``(followee, follows, unfollows, net)`` over valid events, each id once."""
     deltas = f"{out}/tally-deltas"
 
-    def derive(fresh: DataFrame, batch_id: int) -> None:
-        d = validate(fresh).groupBy("followee").agg(
-            F.count_if(F.col("action") == "follow").alias("follows"),
-            F.count_if(F.col("action") == "unfollow").alias("unfollows"),
+    def derive(changes: DataFrame, batch_id: int) -> None:
+        d = validate(changes).groupBy("followee").agg(
+            count_of("follow").alias("follows"),
+            count_of("unfollow").alias("unfollows"),
         )
         write_batch(d, deltas, batch_id)
 
@@ -109,7 +129,7 @@ def follower_tallies(spark: SparkSession, source: str, out: str) -> DataFrame:
     table = read_batches(spark, deltas, "followee bigint, follows bigint, unfollows bigint")
     return table.groupBy("followee").agg(
         F.sum("follows").cast("bigint").alias("follows"), F.sum("unfollows").cast("bigint").alias("unfollows")
-    ).withColumn("net", F.col("follows") - F.col("unfollows"))
+    ).where("follows + unfollows > 0").withColumn("net", F.col("follows") - F.col("unfollows"))
 
 
 def stream_follower_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -133,19 +153,20 @@ def hourly_gains(spark: SparkSession, source: str, out: str) -> DataFrame:
     """Follows and unfollows per UTC event-time hour; events over an hour late set aside.
 
     An event's arrival is its first copy's ingest time. Late valid events go to
-    ``<out>/late`` (the side output) with their lateness in seconds.
+    ``<out>/late`` (the side output) with their lateness in seconds; a row whose
+    ``counts`` is -1 takes one back.
     """
     deltas, late_out = f"{out}/hour-deltas", f"{out}/late"
     lateness = F.unix_micros("ingest_time") - F.unix_micros("event_time")
 
-    def derive(fresh: DataFrame, batch_id: int) -> None:
-        v = validate(fresh).withColumn("__late", lateness > F.lit(LATE_SECONDS * 1_000_000))
+    def derive(changes: DataFrame, batch_id: int) -> None:
+        v = validate(changes).withColumn("__late", lateness > F.lit(LATE_SECONDS * 1_000_000))
         counts = (
             v.where(~F.col("__late"))
             .groupBy(F.window("event_time", "1 hour").start.alias("window_start"))
             .agg(
-                F.count_if(F.col("action") == "follow").alias("follows"),
-                F.count_if(F.col("action") == "unfollow").alias("unfollows"),
+                count_of("follow").alias("follows"),
+                count_of("unfollow").alias("unfollows"),
             )
         )
         write_batch(counts, deltas, batch_id)
@@ -161,7 +182,7 @@ def hourly_gains(spark: SparkSession, source: str, out: str) -> DataFrame:
     table = read_batches(spark, deltas, "window_start timestamp, follows bigint, unfollows bigint")
     return table.groupBy("window_start").agg(
         F.sum("follows").cast("bigint").alias("follows"), F.sum("unfollows").cast("bigint").alias("unfollows")
-    )
+    ).where("follows + unfollows > 0")
 
 
 def stream_hourly_follow_gains(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -221,8 +242,8 @@ def upsert_follow_pairs(spark: SparkSession, snapshot_edges: DataFrame, source:
     snap, decisions = f"{out}/snapshot", f"{out}/decisions"
     _seed_snapshot(spark, snapshot_edges, snap)
 
-    def derive(fresh: DataFrame, batch_id: int) -> None:
-        write_batch(_batch_decisions(fresh), decisions, batch_id)
+    def derive(changes: DataFrame, batch_id: int) -> None:
+        write_batch(_batch_decisions(new_events(changes)), decisions, batch_id)
 
     run_exactly_once(spark, source, out, derive)
     return current_pairs(spark, snap, decisions)
@@ -248,11 +269,11 @@ def triangle_alerts(spark: SparkSession, snapshot_edges: DataFrame, source: str,
     snap, decisions, alerts = f"{out}/snapshot", f"{out}/decisions", f"{out}/alerts"
     _seed_snapshot(spark, snapshot_edges, snap)
 
-    def derive(fresh: DataFrame, batch_id: int) -> None:
-        write_batch(_batch_decisions(fresh), decisions, batch_id)
+    def derive(changes: DataFrame, batch_id: int) -> None:
+        write_batch(_batch_decisions(new_events(changes)), decisions, batch_id)
         graph = current_pairs(spark, snap, decisions, upto=batch_id)
         follows = (
-            validate(fresh)
+            validate(new_events(changes))
             .where((F.col("action") == "follow") & (F.col("follower") != F.col("followee")))
             .select("event_id", F.col("follower").alias("a"), F.col("followee").alias("b"), "event_time")
         )
@@ -296,8 +317,8 @@ def pagerank_updates(
     def ranked(pairs: DataFrame) -> DataFrame:
         return pagerank(pairs.select(F.col("follower").alias("src"), F.col("followee").alias("dst")), rounds).ranks
 
-    def derive(fresh: DataFrame, batch_id: int) -> None:
-        write_batch(_batch_decisions(fresh), decisions, batch_id)
+    def derive(changes: DataFrame, batch_id: int) -> None:
+        write_batch(_batch_decisions(new_events(changes)), decisions, batch_id)
         decided = read_batches(spark, decisions, DECISION_SCHEMA).where(F.col("batch_id") == F.lit(batch_id))
         if not decided.isEmpty():
             write_batch(ranked(current_pairs(spark, snap, decisions, upto=batch_id)), ranks, batch_id)

@@ -7,6 +7,7 @@ followee and an unknown action.
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 import pytest
@@ -159,3 +160,27 @@ def test_upsert_survives_a_stop_inside_a_batch(spark, monkeypatch):
     got = event_streams.upsert_follow_pairs(spark, snapshot, src + "/*", out)
     want = events.follow_state(snapshot, spark.createDataFrame(EVENTS, SCHEMA))
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+@pytest.mark.parametrize("files", [1, 5])
+def test_files_in_any_order_give_the_batch_answer(spark, files):
+    base, src = stage_input(spark)
+    order = random.Random(files).sample(EVENTS, len(EVENTS))  # later copies come before earlier ones
+    size = -(-len(order) // files)
+    for i in range(files):
+        rows = order[i * size : (i + 1) * size]
+        if rows:
+            spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(os.path.join(src, f"part-{i:03d}"))
+    log = spark.createDataFrame(EVENTS, SCHEMA)
+    got = event_streams.dedup_event_log(spark, f"{src}/*", f"{base}/log")
+    assert rows_of_spark(got) == rows_of_spark(events.dedup_events(log))
+    valid = events.valid_events(log).collect()
+    tallies = event_streams.follower_tallies(spark, f"{src}/*", f"{base}/tallies").collect()
+    assert {r.followee: (r.follows, r.unfollows) for r in tallies} == {
+        f: tuple(sum(e.followee == f and e.action == a for e in valid) for a in ("follow", "unfollow")) for f in {e.followee for e in valid}
+    }
+    on_time = [e for e in valid if e.ingest_time - e.event_time <= dt.timedelta(hours=1)]
+    hours = event_streams.hourly_gains(spark, f"{src}/*", f"{base}/hours").collect()
+    assert sum(r.follows + r.unfollows for r in hours) == len(on_time)
+    late = spark.read.parquet(f"{base}/hours/late").groupBy("event_id").agg({"counts": "sum"}).where("`sum(counts)` > 0")
+    assert {r.event_id for r in late.collect()} == {e.event_id for e in valid} - {e.event_id for e in on_time}
