@@ -15,8 +15,3 @@ def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> boo
     Counting stops early: only ``max_rows + 1`` rows are ever requested.
     """
     return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint ``df`` for broadcast when its row count is proven small, else leave it."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df

@@ -15,8 +15,3 @@ def adjacency_list(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("src").alias("id")).agg(
         F.sort_array(F.collect_list("dst")).alias("neighbors")
     )
-
-
-def explode_adjacency(adj: DataFrame) -> DataFrame:
-    """``(src, dst)``: one row per listed neighbour."""
-    return adj.select(F.col("id").alias("src"), F.explode("neighbors").alias("dst"))

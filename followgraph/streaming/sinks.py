@@ -34,9 +34,3 @@ def read_batches(spark: SparkSession, table: str, schema: str, before: int | Non
     if before is not None:
         df = df.where(F.col("batch_id") < F.lit(before))
     return df
-
-
-def latest_per_key(df: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """For each key, the value columns of its row with the highest ``batch_id``."""
-    packed = F.max_by(F.struct(*values), F.col("batch_id")).alias("__v")
-    return df.groupBy(*keys).agg(packed).select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values])
