@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -120,6 +121,66 @@ def kmeans_1d(
     return run
 
 
+#: Rounds of drawing candidates, and candidates drawn in each for every centre wanted.
+DRAWS, CANDIDATES = 5, 20
+
+
+def choose_centres(points: DataFrame, k: int, column: str = "value", seed: int = 0) -> list[float]:
+    """Up to ``k`` starting centres among the points' values, close to the best division into ``k`` groups.
+
+    Each round draws about ``CANDIDATES * k`` values, each with a chance in proportion to its
+    points' squared distances from the candidates so far, so far-off groups are hit early.
+    Candidates then stand for the points nearest to them, and these few weighted values are
+    divided in the best way. The same seed gives the same centres.
+    """
+    wpoints = weighted_points(points, column)
+    first = wpoints.orderBy("value").limit(k + 1).collect()
+    found = {r.value for r in first}
+    if len(found) <= k:
+        return sorted(found)
+    found = {first[0].value}
+    for draw in range(DRAWS):
+        off = F.col("weight") * F.pow(F.col("value") - nearest_centre(F.col("value"), list(found)), 2)
+        far = wpoints.select("value", off.alias("off"))
+        total = far.agg(F.sum("off")).collect()[0][0]
+        if not total:
+            break
+        chance = F.pmod(F.xxhash64("value", F.lit(seed), F.lit(draw)), F.lit(1 << 40)) / (1 << 40)
+        drawn = far.where(chance * total < F.col("off") * (CANDIDATES * k)).select("value")
+        found |= {r.value for r in drawn.collect()}
+    held = wpoints.groupBy(nearest_centre(F.col("value"), list(found)).alias("value")).agg(F.sum("weight").alias("weight"))
+    return divided(sorted((r.value, r.weight) for r in held.collect()), k)
+
+
+def divided(held: list[tuple[float, int]], k: int) -> list[float]:
+    """The middle value of each of the ``k`` groups with the least squared error, from sorted weighted values."""
+    values, weight = (np.array(c, dtype=float) for c in zip(*held))
+    value = values - values.mean()
+    sums = [np.concatenate([[0.0], np.cumsum(weight * value**p)]) for p in range(3)]
+
+    def error(start: np.ndarray, end: int) -> np.ndarray:
+        w, v, v2 = (s[end] - s[start] for s in sums)
+        return v2 - v * v / w
+
+    least, cuts = np.array([np.inf] * (len(value) + 1)), []
+    least[0] = 0.0
+    for _ in range(min(k, len(value))):
+        after, cut = np.full(len(value) + 1, np.inf), np.zeros(len(value) + 1, int)
+        for end in range(1, len(value) + 1):
+            errors = least[:end] + error(np.arange(end), end)
+            cut[end] = int(errors.argmin())
+            after[end] = errors[cut[end]]
+        least = after
+        cuts.append(cut)
+    end, centres = len(value), []
+    for cut in reversed(cuts):
+        start = cut[end]
+        mean = (sums[1][end] - sums[1][start]) / (sums[0][end] - sums[0][start])
+        centres.append(float(values[start + np.abs(value[start:end] - mean).argmin()]))
+        end = start
+    return sorted(centres)
+
+
 def assign_clusters(points: DataFrame, centres: list[float], column: str = "value") -> DataFrame:
     """Adds ``centroid``: the nearest of ``centres`` to ``column`` (smaller on a tie)."""
     return points.withColumn("centroid", nearest_centre(F.col(column).cast("double"), centres))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from followgraph.operators import degrees, events, history, walks
 from followgraph.plans import bfs, communities, components, diameter, distance_index, jobs, kmeans, news, pagerank, paths, triangles
 from followgraph.session import scratch_path
-from followgraph.sources import lines, tables
+from followgraph.sources import formats, lines, tables
 
 DEFAULT_CAP = 6442450944
 DEFAULT_CAPS = [4294967296, 5368709120, 6442450944, 8589934592, 9223372036854775807]
@@ -374,6 +374,20 @@ def follower_kmeans_chain(spark, root, out=None) -> DataFrame:
     return jobs.kmeans_written(counts, seeds, f"{target}/centres", column="followers").to_df(spark)
 
 
+def follower_tiers_job(spark, root, k: int = 4, seed: int = 0, out=None) -> DataFrame:
+    """Tiers of followed users by follower count, from starting centres chosen among the counts.
+
+    The chosen centres are written to ``<out>/start``, each round's to ``<out>/centres``.
+    """
+    target = _out(spark, out, "follower-tiers")
+    counts = _counts(spark, root)
+    centres = kmeans.choose_centres(counts, k, "followers", seed)
+    formats.write_centres(spark, centres, f"{target}/start")
+    if not centres:
+        return kmeans.KMeansRun().to_df(spark)
+    return jobs.kmeans_written(counts, centres, f"{target}/centres", column="followers").to_df(spark)
+
+
 def _tally_points(spark, root) -> DataFrame:
     return lines.parse_tally_lines(tables.tally_lines(spark, root))
 
