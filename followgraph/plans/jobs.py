@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from followgraph.operators import degrees
 from followgraph.operators.adjacency import adjacency_list
+from followgraph.operators.events import valid_events
 from followgraph.plans import bfs, reach
 from followgraph.plans import kmeans as km
 from followgraph.plans.pagerank import pagerank
@@ -102,6 +103,19 @@ def distance_profile_job(edges: DataFrame, out: str) -> DataFrame:
     return written_table(users, f"{out}/profiles")
 
 
+def suggestion_backtest_job(suggestions: DataFrame, log: DataFrame, out: str) -> DataFrame:
+    """``(rank, suggestions, taken_up, share)``: how many suggestions of each rank the event log shows as followed.
+
+    ``suggestions`` ``(id, candidate, rank)`` are written to ``<out>/suggestions`` with ``taken_up``.
+    """
+    follows = valid_events(log).where("action = 'follow'")
+    follows = follows.select(F.col("follower").alias("id"), F.col("followee").alias("candidate"), F.lit(True).alias("followed"))
+    marked = suggestions.join(follows.distinct(), ["id", "candidate"], "left")
+    made = written_table(marked.withColumn("taken_up", F.coalesce("followed", F.lit(False))).drop("followed"), f"{out}/suggestions")
+    counts = made.groupBy("rank").agg(F.count(F.lit(1)).alias("suggestions"), F.count_if("taken_up").alias("taken_up"))
+    return counts.withColumn("share", F.col("taken_up") / F.col("suggestions"))
+
+
 def max_followers_job(tally: DataFrame, out: str) -> DataFrame:
     """Largest count of valid tally lines, written as one ``<TAB><max>`` line.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from followgraph.operators import degrees, events, history, walks
-from followgraph.plans import bfs, communities, components, diameter, distance_index, jobs, kmeans, news, pagerank, paths, triangles
+from followgraph.plans import bfs, communities, components, coverage, diameter, distance_index, jobs, kmeans, news, pagerank, paths, triangles
 from followgraph.session import scratch_path
 from followgraph.sources import formats, lines, tables
 
@@ -527,3 +527,16 @@ def truss_numbers(spark, root) -> DataFrame:
 def triad_census(spark, root) -> DataFrame:
     """How often each of the 16 possible follow patterns among three users occurs."""
     return triangles.triad_census(_edges(spark, root))
+
+
+# ------------------------------------------------------------------ reach and suggestions
+
+def widest_reach_accounts(spark, root, k: int = 20) -> DataFrame:
+    """The few accounts whose followers together cover the most users, in the order of choice."""
+    return coverage.widest_reach(_edges(spark, root), k)
+
+
+def suggestion_backtest_job(spark, root, out=None) -> DataFrame:
+    """For each rank of the account suggestions, how many were followed afterwards."""
+    log = tables.follow_events(spark, root)
+    return jobs.suggestion_backtest_job(friends_of_friends_suggestions(spark, root), log, _out(spark, out, "backtest"))
