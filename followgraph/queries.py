@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from followgraph.operators import degrees, events, history, walks
-from followgraph.plans import bfs, communities, components, coverage, diameter, distance_index, jobs, kmeans, news, pagerank, paths, triangles
+from followgraph.plans import bfs, brokers, communities, components, coverage, diameter, distance_index, jobs, kmeans
+from followgraph.plans import modularity, news, pagerank, paths, triangles
 from followgraph.session import scratch_path
 from followgraph.sources import formats, lines, tables
 
@@ -472,6 +473,13 @@ def follow_communities_job(spark, root, out=None, rounds: int = 10) -> DataFrame
     )
 
 
+def modularity_communities_job(spark, root, out=None) -> DataFrame:
+    """All linked users divided into communities with many links inside and few between, written as a table."""
+    return jobs.written_table(
+        modularity.modularity_communities(_edges(spark, root)), _out(spark, out, "modularity-communities")
+    )
+
+
 def core_numbers(spark, root) -> DataFrame:
     """Each user's core number, high in the densely linked heart of the graph and low at its fringe."""
     return communities.core_numbers(_edges(spark, root))
@@ -507,6 +515,11 @@ def distance_index_job(spark, root, out=None) -> DataFrame:
     return distance_index.follow_distances(follows, target)
 
 
+def shortest_path_brokers(spark, root) -> DataFrame:
+    """Each user's share of the shortest paths between others: high for those who connect groups."""
+    return brokers.brokerage(_edges(spark, root))
+
+
 # ------------------------------------------------------------------ spread over time
 
 def news_reach_over_time(
