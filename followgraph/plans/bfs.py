@@ -24,7 +24,7 @@ from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from followgraph.functions.skew import hot_keys
-from followgraph.session import cut_lineage, shuffle_partitions, static_planning
+from followgraph.session import cut_lineage, next_round, shuffle_partitions, static_planning
 
 
 @dataclass
@@ -157,7 +157,7 @@ def bfs_levels(
             else:
                 found = visited.leave_out(found.select("source", "id").distinct())
             found = found.withColumn("distance", F.lit(len(levels)).cast("bigint"))
-            frontier = cut_lineage(found.select(*frontier.columns).sortWithinPartitions("source", "id"))
+            frontier = next_round(found.select(*frontier.columns).sortWithinPartitions("source", "id"))
             if frontier.isEmpty():
                 break
             levels.append(frontier)

@@ -21,7 +21,7 @@ from followgraph.operators.events import valid_events
 from followgraph.plans import bfs, reach
 from followgraph.plans import kmeans as km
 from followgraph.plans.pagerank import pagerank
-from followgraph.session import cut_lineage, release, static_planning
+from followgraph.session import next_round, release, static_planning
 from followgraph.sources import formats, lines
 
 log = logging.getLogger(__name__)
@@ -287,7 +287,7 @@ def shortest_paths_rounds(
         graph = bfs.prepare_search_graph(edges)
 
         def by_id(df: DataFrame) -> DataFrame:
-            return cut_lineage(df.repartition(graph.partitions, "id").sortWithinPartitions("id"))
+            return next_round(df.repartition(graph.partitions, "id").sortWithinPartitions("id"))
 
         adj = by_id(adjacency_list(edges))
 
@@ -305,7 +305,7 @@ def shortest_paths_rounds(
             state = adj.join(tree, "id", "full_outer").select("id", "neighbors", "distance", "path")
         while max_rounds is None or r < max_rounds:
             r += 1
-            new = cut_lineage(next_reached(tree, graph, r))
+            new = next_round(next_reached(tree, graph, r))
             improved.append(new.count())
             before, tree = tree, by_id(tree.union(new))
             release(before)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from followgraph import queries as q
 from followgraph.operators import walks
 from followgraph.plans import bfs, jobs
-from followgraph.session import cut_lineage, static_planning
+from followgraph.session import cut_lineage, next_round, static_planning
 from followgraph.sources import tables
 
 
@@ -108,3 +108,11 @@ def test_visited_tables_stay_few(spark):
         left = visited.leave_out(spark.range(30).select(F.lit(1).cast("bigint").alias("source"), "id"))
         assert [generation for generation, _ in visited.tables] == [2, 1, 0]
         assert sorted(r.id for r in left.collect()) == list(range(21, 30))
+
+
+def test_rounds_keep_a_true_size(spark):
+    table = spark.range(100).select("id", F.col("id").alias("value"))
+    for _ in range(6):
+        table = next_round(table.join(table.toDF("id", "other"), "id").select("id", F.greatest("value", "other").alias("value")))
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert int(str(estimate)) < 100_000  # 100 rows of two numbers; a product of both sides in each round has 250 digits
