@@ -82,3 +82,16 @@ def test_warm_started_ranks(spark):
     again = {r.id: r.rank for r in pagerank(edges, 2, initial=half).ranks.collect()}
     assert again.keys() == whole.keys() and all(abs(again[u] - r) < 1e-12 for u, r in whole.items())
     assert len(pagerank(edges, 5, initial=half, tol=2.0).rounds) == 1  # no round changes more than 2
+
+
+def test_cores_that_fall_one_after_another(spark):
+    """Along a chain the ends lose support first, then their neighbours; a hub and a closed group stay apart."""
+    chain = [(i, i + 1) for i in range(1, 25)]
+    group = [(a, b) for a in range(101, 106) for b in range(a + 1, 106)]
+    hub = [(101, 200 + i) for i in range(30)]
+    edges = spark.createDataFrame(chain + group + hub + [(300, 300)], "src bigint, dst bigint")
+    found = {r.id: (r.links, r.core) for r in communities.core_numbers(edges).collect()}
+    assert {found[i] for i in range(2, 25)} == {(2, 1)} and found[1] == found[25] == (1, 1)
+    assert found[101] == (34, 4) and {found[i] for i in range(102, 106)} == {(4, 4)}
+    assert {found[200 + i] for i in range(30)} == {(1, 1)} and found[300] == (0, 0)
+    assert len(found) == 25 + 5 + 30 + 1
