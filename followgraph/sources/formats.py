@@ -166,15 +166,27 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
 
 
-def file_stream(spark: SparkSession, schema: str, path: str, files_per_batch: int = 1) -> DataFrame:
-    """A Parquet file stream over ``path`` (a folder of files, or one file), a few files per batch."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+#: Batches that a stream over waiting files takes at most, however many files there are.
+MOST_BATCHES = 4
+
+
+def file_stream(spark: SparkSession, schema: str, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """A Parquet file stream over ``path`` (a folder of files, or one file).
+
+    Every batch has its own start-up cost and looks through what earlier ones wrote.
+    Unless ``files_per_batch`` is given, the files there are therefore dealt over
+    ``MOST_BATCHES`` batches, so a backlog ten times as long takes larger batches, not more.
+    """
     if is_file(spark, path):
         # the file source takes a plain path as the partition base folder, so a
         # single file is named through a glob that matches only itself
         parent, name = path.rstrip("/").rsplit("/", 1)
         path = f"{parent}/{{{name}}}"
-    return reader.parquet(path)
+    if files_per_batch is None:
+        fs, p = _fs(spark, path)
+        waiting = len(spark.read.schema(schema).parquet(path).inputFiles()) if fs.globStatus(p) else 0
+        files_per_batch = max(1, -(-waiting // MOST_BATCHES))
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 # ------------------------------------------------------------------ text readers

@@ -21,7 +21,7 @@ from followgraph.streaming.sinks import read_batches, write_batch
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
 
 
-def ingest_edge_files(spark: SparkSession, source: str, out: str, files_per_batch: int = 1) -> DataFrame:
+def ingest_edge_files(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None) -> DataFrame:
     stream = file_stream(spark, LINE_SCHEMA, source, files_per_batch)
 
     def sink(batch: DataFrame, batch_id: int) -> None:

@@ -64,6 +64,16 @@ def run_twice(spark, job):
     return job(spark, src + "/*", out)
 
 
+def test_a_longer_backlog_takes_larger_batches_not_more(spark):
+    base, src = stage_input(spark)
+    for i in range(3):
+        spark.createDataFrame(EVENTS, SCHEMA).repartition(3).write.parquet(os.path.join(src, f"part-{i}"))
+    got = event_streams.dedup_event_log(spark, src + "/*", os.path.join(base, "out"))
+    assert rows_of_spark(got) == rows_of_spark(events.dedup_events(spark.createDataFrame(EVENTS, SCHEMA)))
+    batches = [n for n in os.listdir(os.path.join(base, "out", "log")) if n.startswith("batch_id=")]
+    assert len(batches) == 3  # nine files, three in each
+
+
 def test_dedup_log_survives_restart(spark):
     got = run_twice(spark, lambda s, p, o: event_streams.dedup_event_log(s, p, o))
     want = events.dedup_events(spark.createDataFrame(EVENTS, SCHEMA))
