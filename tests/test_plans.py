@@ -116,3 +116,21 @@ def test_rounds_keep_a_true_size(spark):
         table = next_round(table.join(table.toDF("id", "other"), "id").select("id", F.greatest("value", "other").alias("value")))
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     assert int(str(estimate)) < 100_000  # 100 rows of two numbers; a product of both sides in each round has 250 digits
+
+
+def test_pagerank_shuffles_the_edge_rows_once(spark, monkeypatch):
+    from followgraph.plans.pagerank import pagerank
+
+    edges = spark.createDataFrame([(1, 2), (1, 3), (2, 3)] + [(4, 1)] * 60, "src bigint, dst bigint").repartition(4)
+    plans, persist = [], type(edges).persist
+
+    def kept(df, *level):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return persist(df, *level)
+
+    monkeypatch.setattr(type(edges), "persist", kept)
+    ranks = pagerank(edges, 1).ranks.collect()
+    assert plans[0].count("Exchange hashpartitioning") == 1
+    # a quarter each at first; user 3 follows nobody, so its rank is shared out
+    want = {1: 1 / 4 + 1 / 16, 2: 1 / 8 + 1 / 16, 3: 1 / 8 + 1 / 4 + 1 / 16, 4: 1 / 16}
+    assert {r.id: round(r.rank, 12) for r in ranks} == {k: round(v, 12) for k, v in want.items()}
