@@ -3,7 +3,7 @@
 from collections import Counter, defaultdict
 
 from followgraph import queries as q
-from followgraph.operators import events
+from followgraph.operators import events, walks
 from followgraph.plans.coverage import widest_reach
 from followgraph.session import scratch_path
 from followgraph.sources import tables
@@ -39,3 +39,30 @@ def test_suggestion_backtest(spark, sf001):
     count, taken = Counter(r.rank for r in made), Counter(r.rank for r in made if (r.id, r.candidate) in followed)
     assert got == {rank: (n, taken[rank], taken[rank] / n) for rank, n in count.items()}
     assert spark.read.parquet(f"{out}/suggestions").where("taken_up").count() == sum(taken.values())
+
+
+def suggested(edges, n):
+    """The same suggestions by brute force."""
+    follows = {}
+    for a, b in edges:
+        follows.setdefault(a, set()).add(b)
+    rows = []
+    for a, mine in follows.items():
+        score = Counter(c for b in mine for c in follows.get(b, ()) if c != a and c not in mine)
+        rows += [(a, i, c, k) for i, (c, k) in enumerate(sorted(score.items(), key=lambda x: (-x[1], x[0]))[:n], 1)]
+    return sorted(rows)
+
+
+def test_suggestions_shuffle_no_single_walks(spark):
+    edges = [(a, b) for a in range(40) for b in range(40) if (a * b + a) % 7 == 1]
+    got = walks.friends_of_friends(spark.createDataFrame(edges, "src bigint, dst bigint"), 3)
+    assert sorted(map(tuple, got.collect())) == suggested(edges, 3)
+    plan = got._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "Exchange" not in plan[: plan.index("Generate explode(ends")]
+
+
+def test_suggestions_of_a_user_with_very_many_walks(spark, monkeypatch):
+    monkeypatch.setattr(walks, "LIST_ITEMS", 3)  # so that a small graph has such users
+    edges = [(a, b) for a in range(60) for b in range(60) if a == 7 or (a * b + b) % 11 == 1] * 2
+    got = walks.friends_of_friends(spark.createDataFrame(edges, "src bigint, dst bigint"), 4)
+    assert sorted(map(tuple, got.collect())) == suggested(edges, 4)
