@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from followgraph import queries as q
 from followgraph.operators import walks
-from followgraph.plans import bfs, jobs
+from followgraph.plans import bfs, jobs, pagerank
 from followgraph.session import cut_lineage, next_round, static_planning
 from followgraph.sources import tables
 
@@ -134,3 +134,13 @@ def test_pagerank_shuffles_the_edge_rows_once(spark, monkeypatch):
     # a quarter each at first; user 3 follows nobody, so its rank is shared out
     want = {1: 1 / 4 + 1 / 16, 2: 1 / 8 + 1 / 16, 3: 1 / 8 + 1 / 4 + 1 / 16, 4: 1 / 16}
     assert {r.id: round(r.rank, 12) for r in ranks} == {k: round(v, 12) for k, v in want.items()}
+
+
+def test_pagerank_rounds_join_users_not_edge_rows(spark, monkeypatch):
+    plans = []
+    keep = pagerank.cut_lineage
+    monkeypatch.setattr(pagerank, "cut_lineage", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or keep(df))
+    edges = spark.createDataFrame([(1, 2), (1, 2), (1, 3), (2, 1)], "src bigint, dst bigint")
+    got = dict(map(tuple, pagerank.pagerank(edges, 1).ranks.collect()))
+    assert got == pytest.approx({1: 4 / 9, 2: 1 / 3, 3: 2 / 9})
+    assert plans[-1].index("explode(followees") < plans[-1].index("Join [src")
