@@ -170,12 +170,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
 MOST_BATCHES = 4
 
 
-def file_stream(spark: SparkSession, schema: str, path: str, files_per_batch: int | None = None) -> DataFrame:
+def file_stream(
+    spark: SparkSession, schema: str, path: str, files_per_batch: int | None = None, most_batches: int = MOST_BATCHES
+) -> DataFrame:
     """A Parquet file stream over ``path`` (a folder of files, or one file).
 
     Every batch has its own start-up cost and looks through what earlier ones wrote.
     Unless ``files_per_batch`` is given, the files there are therefore dealt over
-    ``MOST_BATCHES`` batches, so a backlog ten times as long takes larger batches, not more.
+    ``most_batches`` batches, so a backlog ten times as long takes larger batches, not more.
     """
     if is_file(spark, path):
         # the file source takes a plain path as the partition base folder, so a
@@ -185,7 +187,7 @@ def file_stream(spark: SparkSession, schema: str, path: str, files_per_batch: in
     if files_per_batch is None:
         fs, p = _fs(spark, path)
         waiting = len(spark.read.schema(schema).parquet(path).inputFiles()) if fs.globStatus(p) else 0
-        files_per_batch = max(1, -(-waiting // MOST_BATCHES))
+        files_per_batch = max(1, -(-waiting // most_batches))
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 

@@ -144,6 +144,29 @@ def test_triangle_alerts(spark):
     assert rows == {(1, 10, 20, 1), (8, 10, 20, 1)}
 
 
+def test_alerts_of_a_batch_see_the_graph_after_each_file(spark):
+    # made-up follows: 30→10 is gone after the third file and back after the last one
+    snapshot = spark.createDataFrame([(20, 30), (30, 10), (20, 10)], "src bigint, dst bigint")
+    files = [
+        [(1, 10, 20, "follow", ts(0), ts(0))],
+        [(2, 10, 20, "unfollow", ts(1), ts(1))],
+        [(3, 30, 10, "unfollow", ts(2), ts(2)), (1, 10, 20, "follow", ts(0), ts(2))],
+        [(4, 10, 20, "follow", ts(3), ts(3))],
+        [(5, 30, 40, "follow", ts(4), ts(4)), (6, 40, 20, "follow", ts(1), ts(4))],
+        [(7, 30, 10, "follow", ts(5), ts(5)), (8, 10, 20, "follow", ts(5), ts(5))],
+    ]
+    base, src = stage_input(spark)
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(os.path.join(src, f"part-{i}"))
+    out = os.path.join(base, "out")
+    got = event_streams.triangle_alerts(spark, snapshot, src + "/*", out)
+    assert sorted((r.event_id, r.follower, r.followee, r.triangles) for r in got.collect()) == [
+        (1, 10, 20, 1), (5, 30, 40, 1), (6, 40, 20, 1), (7, 30, 10, 1), (8, 10, 20, 1)
+    ]
+    batches = [n for n in os.listdir(os.path.join(out, "alerts")) if n.startswith("batch_id=")]
+    assert len(batches) == 1  # the whole graph is searched once, not once a file
+
+
 def test_ranks_follow_the_current_pairs_however_events_are_batched(spark):
     from followgraph.plans.pagerank import pagerank
 
